@@ -100,7 +100,9 @@ def ledger_violations(e: DataFrame) -> DataFrame:
         ).alias("_gaps"),
     )
     in_month = flags.select("customer_id", "month", F.explode("_rules").alias("rule"))
-    gaps = flags.where(F.col("_gaps").isNotNull()).select(
-        "customer_id", month_text(F.explode("_gaps")).alias("month"), F.lit("gap").alias("rule")
+    gaps = (
+        flags.where(F.col("_gaps").isNotNull())
+        .select("customer_id", F.explode("_gaps").alias("_gap_month"))
+        .select("customer_id", month_text("_gap_month").alias("month"), F.lit("gap").alias("rule"))
     )
     return in_month.unionByName(gaps)

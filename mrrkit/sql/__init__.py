@@ -7,10 +7,26 @@ from __future__ import annotations
 from importlib import resources
 
 
+# The views published for SQL users, each equal to the query of its name.
+METRIC_VIEWS = (
+    "mrr_summary",
+    "churn_by_plan",
+    "channel_performance",
+    "cohort_base",
+    "cohort_retention",
+    "customer_segments",
+    "net_revenue_retention",
+)
+
+
 def oracle_queries() -> dict[str, str]:
-    """Query name to SQL text, for every ``.sql`` file in this package."""
+    """Query name to SQL text, for every ``.sql`` file in this package, plus
+    ``metric_views``: the row count of each view's query."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    out["metric_views"] = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS view_name, count(*) AS row_count FROM (\n{out[name]}\n)" for name in METRIC_VIEWS
+    )
     return dict(sorted(out.items()))
