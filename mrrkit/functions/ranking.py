@@ -88,15 +88,21 @@ def running_totals(
 
 
 def dense_codes(
-    values: DataFrame, value_col: str, code_col: str, buckets: int = DEFAULT_BUCKETS
+    values: DataFrame,
+    value_col: str,
+    code_col: str,
+    group_by: Sequence[str] = (),
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Number the distinct texts of ``value_col`` from 0 in code-point order.
+    """Number the distinct texts of ``value_col`` from 0 in code-point order,
+    separately within each ``group_by`` group.
 
-    Returns one row per distinct value with its code. Scales with the number of
-    distinct values: no task or the driver ever holds them all.
+    Returns one row per distinct value (and group) with its code. Scales with
+    the number of distinct values: no task or the driver ever holds them all.
     """
+    group_cols = list(group_by)
     distinct_values = (
-        values.select(value_col)
+        values.select(*group_cols, value_col)
         .distinct()
         .withColumn("_key", utf8_prefix_key(F.col(value_col)))
         .withColumn("_one", F.lit(1).cast("long"))
@@ -106,7 +112,8 @@ def dense_codes(
         key="_key",
         sums=["_one"],
         order_by=["_key", value_col],
+        group_by=group_cols,
         inclusive=False,
         buckets=buckets,
     )
-    return ranked.select(value_col, F.col("cum__one").cast("int").alias(code_col))
+    return ranked.select(*group_cols, value_col, F.col("cum__one").cast("int").alias(code_col))

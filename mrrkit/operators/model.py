@@ -18,10 +18,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mrrkit.functions.joins import broadcast_if_small
 from mrrkit.functions.ranking import dense_codes, running_totals
 from mrrkit.functions.rounding import int_div
 from mrrkit.functions.rules import display_label
 from mrrkit.operators.customers import unique_customers
+from mrrkit.storage import checkpoint_root
 
 NUMERIC_FEATURES = ("mrr", "tenure_months", "seats", "nps_score")
 CATEGORICAL_FEATURES = ("plan", "channel", "industry", "country")
@@ -44,19 +46,33 @@ class GbtParams:
     max_bins: int = 32
 
 
+def category_codes(u: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """``(column, value, code)`` for every distinct value of every column:
+    its position among the column's values sorted by code point, from 0. A
+    null counts as the text ``nan``. All columns are ranked in one pass."""
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit(MISSING_TEXT)).alias("value")) for c in columns]
+    )
+    values = u.select(F.inline(pairs)).distinct()
+    return dense_codes(values, "value", "code", group_by=["column"])
+
+
 def with_category_codes(u: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """Add ``<column>_enc``: the value's position among the column's distinct
-    values sorted by code point, from 0. A null counts as the text ``nan``.
+    """Add ``<column>_enc`` codes (see :func:`category_codes`), fitted on ``u``.
 
-    Codes are fitted on the rows given. Each code table has one row per
-    distinct value; the join lets adaptive execution broadcast it when small.
+    The code table is materialised once (a reliable checkpoint) and broadcast
+    only when its size check passes; otherwise the joins shuffle.
     """
+    checkpoint_root(u.sparkSession)
+    codes = broadcast_if_small(category_codes(u, columns).checkpoint())
     out = u
     for column in columns:
-        text = F.coalesce(F.col(column), F.lit(MISSING_TEXT))
-        value_col = f"_{column}_text"
-        codes = dense_codes(u.select(text.alias(value_col)), value_col, f"{column}_enc")
-        out = out.withColumn(value_col, text).join(codes, on=value_col, how="left").drop(value_col)
+        text_col = f"_{column}_text"
+        table = codes.where(F.col("column") == column).select(
+            F.col("value").alias(text_col), F.col("code").alias(f"{column}_enc")
+        )
+        out = out.withColumn(text_col, F.coalesce(F.col(column), F.lit(MISSING_TEXT)))
+        out = out.join(table, on=text_col, how="left").drop(text_col)
     return out
 
 
@@ -138,7 +154,7 @@ def fit_churn_model(train: DataFrame, params: GbtParams = GbtParams()) -> GBTCla
         stepSize=params.learning_rate,
         seed=params.seed,
         maxBins=params.max_bins,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
     return gbt.fit(train)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mrrkit.operators import evaluation, model
 from mrrkit.operators.customers import unique_customers
 from mrrkit.plans.inputs import Inputs
-from mrrkit.storage import checkpoint_root, source_tag, table_path
+from mrrkit.storage import checkpoint_root, is_directory, source_tag, table_path
 
 _loaded: dict[str, GBTClassificationModel] = {}
 
@@ -23,10 +23,18 @@ def _model_path(spark: SparkSession, data_dir: str, params: model.GbtParams, out
     return table_path(spark, f"churn_model_{tag}", output_dir)
 
 
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of every customer with the stratified ``is_test`` flag."""
+def split_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, rebuild: bool = False) -> DataFrame:
+    """Features of every customer with the stratified ``is_test`` flag.
+
+    Built once per input folder and stored as a table, so the fit and every
+    later scoring job read the same rows without recomputing the encoding and
+    the split."""
+    path = table_path(spark, f"churn_features_split_{source_tag(data_dir)}", output_dir)
+    if not rebuild and is_directory(spark, path):
+        return spark.read.parquet(path)
     features = model.churn_features(Inputs(spark, data_dir).customers)
-    return model.stratified_split(features)
+    model.stratified_split(features).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def load_or_fit(
@@ -48,8 +56,8 @@ def load_or_fit(
             return fitted
         except Exception:  # no stored model yet
             pass
-    checkpoint_root(spark)  # tree training checkpoints its node ids there
-    train = model.model_input(split_features(spark, data_dir).where(~F.col("is_test")))
+    checkpoint_root(spark)  # boosting checkpoints its running predictions there
+    train = model.model_input(split_features(spark, data_dir, output_dir).where(~F.col("is_test")))
     fitted = model.fit_churn_model(train, params)
     fitted.write().overwrite().save(path)
     _loaded[path] = fitted
@@ -104,7 +112,7 @@ def churn_model_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Encode, split, fit (once), score the test customers, store the scores
     as a table and evaluate them in one row."""
     fitted = load_or_fit(spark, data_dir, output_dir=output_dir)
-    rows = split_features(spark, data_dir)
+    rows = split_features(spark, data_dir, output_dir)
     test = model.model_input(rows.where(F.col("is_test")))
     scored = model.score_churn(fitted, test).select("customer_id", "churned", "prediction", "churn_probability")
     path = table_path(spark, f"churn_test_scores_{source_tag(data_dir)}", output_dir)
@@ -126,7 +134,7 @@ def model_risk_ranking(
     at risk, store the ranked list as a table and return it."""
     fitted = load_or_fit(spark, data_dir, output_dir=output_dir)
     t = Inputs(spark, data_dir)
-    active = model.churn_features(t.customers).where(F.col("churned") == 0)
+    active = split_features(spark, data_dir, output_dir).where(F.col("churned") == 0)
     scored = model.score_churn(fitted, model.model_input(active)).select("customer_id", "churn_probability")
     details = unique_customers(t.customers).select("customer_id", "plan", "mrr")
     ranked = evaluation.rank_top(scored.join(details, on="customer_id", how="inner"), "churn_probability", k)
