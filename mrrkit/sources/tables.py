@@ -14,8 +14,15 @@ from pyspark.sql.types import StructType
 
 from mrrkit.schemas import TABLE_SCHEMAS
 
+# An unquoted empty field is null; a quoted empty field ("") is an empty
+# string. The parser returns unquoted empty fields as the null marker and only
+# that marker is read as null, so the two stay apart.
+CSV_NULL_MARKER = "\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": CSV_NULL_MARKER,
+    "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "multiLine": "true",
