@@ -26,7 +26,7 @@ LATEST_COHORTS = 18
 
 def cohort_base(c: DataFrame) -> DataFrame:
     """Each customer labelled with their signup month as ``cohort_month``."""
-    return unique_customers(c).select(
+    return unique_customers(c, "signup_date", "tenure_months", "churned", "plan", "mrr").select(
         "customer_id",
         month_text("signup_date").alias("cohort_month"),
         "tenure_months",
@@ -60,8 +60,9 @@ def cohort_retention(c: DataFrame) -> DataFrame:
 
 def _survival_counts(c: DataFrame, keys: list[str], horizon: int) -> DataFrame:
     """One pass: per group, its size and how many have tenure above each age."""
-    cohorts = unique_customers(c).select(
-        *[k for k in keys if k != "cohort"], month_text("signup_date").alias("cohort"), "tenure_months"
+    extra = [k for k in keys if k != "cohort"]
+    cohorts = unique_customers(c, *extra, "signup_date", "tenure_months").select(
+        *extra, month_text("signup_date").alias("cohort"), "tenure_months"
     )
     return cohorts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -89,13 +90,19 @@ def cohort_survival_by_plan(c: DataFrame, horizon: int = HORIZON_MONTHS) -> Data
     return _long_survival(_survival_counts(c, keys, horizon), keys, horizon)
 
 
+def latest_cohorts(df: DataFrame, n: int = LATEST_COHORTS, cohort: str = "cohort") -> DataFrame:
+    """The ``n`` latest cohorts of a table with one row per cohort, ascending.
+    A distributed top-n, so only ``n`` rows ever meet in one task."""
+    return df.orderBy(F.col(cohort).desc()).limit(n).orderBy(cohort)
+
+
 def cohort_matrix(c: DataFrame, horizon: int = HORIZON_MONTHS, latest: int = LATEST_COHORTS) -> DataFrame:
     """Survival as a heatmap: the ``latest`` cohorts, one column ``M<age>`` per age."""
     wide = _survival_counts(c, ["cohort"], horizon)
     matrix = wide.select(
         "cohort", *[(F.col(f"_s{age}") / F.col("_n")).alias(f"M{age}") for age in range(horizon + 1)]
     )
-    return matrix.orderBy(F.col("cohort").desc()).limit(latest).orderBy("cohort")
+    return latest_cohorts(matrix, latest)
 
 
 def cohort_mrr(c: DataFrame, e: DataFrame) -> DataFrame:
@@ -106,7 +113,7 @@ def cohort_mrr(c: DataFrame, e: DataFrame) -> DataFrame:
     customers missing from the snapshot drop out.
     """
     levels = billable_events(e).groupBy("customer_id", "month").agg(F.sum("mrr").cast("long").alias("_mrr"))
-    cohorts = unique_customers(c).select("customer_id", month_text("signup_date").alias("cohort_month"))
+    cohorts = unique_customers(c, "signup_date").select("customer_id", month_text("signup_date").alias("cohort_month"))
     joined = levels.join(cohorts, on="customer_id", how="inner")
     return joined.groupBy("cohort_month", "month").agg(
         F.sum("_mrr").cast("long").alias("mrr"), F.count(F.lit(1)).alias("customers")

@@ -21,9 +21,17 @@ SNAPSHOT_DATE = dt.date(2024, 12, 31)
 TENURE_PERIOD_DAYS = 30
 
 
-def unique_customers(c: DataFrame) -> DataFrame:
-    """One row per customer; repeated rows of a customer are identical copies."""
-    return c.dropDuplicates(["customer_id"])
+def unique_customers(c: DataFrame, *columns: str) -> DataFrame:
+    """One row per customer, with ``customer_id`` and the given ``columns``
+    (all columns when none are given).
+
+    Rows sharing a ``customer_id`` are identical copies, so ``distinct`` over
+    the projection keeps exactly one row per customer. Projecting first lets
+    the scan read only those columns; the distinct is a hash aggregation whose
+    map-side part collapses copies before the shuffle."""
+    if columns:
+        c = c.select("customer_id", *[x for x in columns if x != "customer_id"])
+    return c.distinct()
 
 
 def active_customers(c: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def customer_lifecycle(c: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFram
     """
     end = F.coalesce(F.col("churn_date"), F.lit(as_of))
     days = F.datediff(end, F.col("signup_date"))
-    return unique_customers(c).select(
+    return unique_customers(c, "signup_date", "churn_date").select(
         "customer_id",
         F.col("churn_date").isNotNull().cast("int").alias("churned"),
         F.floor(days / F.lit(TENURE_PERIOD_DAYS)).cast("int").alias("tenure_months"),
@@ -66,7 +74,7 @@ def price_subscriptions(c: DataFrame, plans: DataFrame) -> DataFrame:
 
     The snapshot's own ``mrr`` is ignored. An unknown plan fails the job.
     """
-    priced = with_plan_price(unique_customers(c).select("customer_id", "plan", "seats"), plans)
+    priced = with_plan_price(unique_customers(c, "plan", "seats"), plans)
     return priced.select(
         "customer_id",
         "plan",
@@ -78,7 +86,7 @@ def price_subscriptions(c: DataFrame, plans: DataFrame) -> DataFrame:
 
 def customer_lifetime_value(c: DataFrame) -> DataFrame:
     """Revenue generated so far per customer: snapshot MRR times tenure."""
-    return unique_customers(c).select(
+    return unique_customers(c, "plan", "channel", "mrr", "tenure_months").select(
         "customer_id",
         "plan",
         "channel",
@@ -89,7 +97,7 @@ def customer_lifetime_value(c: DataFrame) -> DataFrame:
 
 
 def _plan_or_channel_counts(c: DataFrame, key: str) -> DataFrame:
-    return unique_customers(c).groupBy(key).agg(
+    return unique_customers(c, key, "churned", "mrr", "tenure_months").groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("churned").cast("long").alias("_churned"),
         F.sum("mrr").cast("long").alias("_mrr"),
@@ -135,18 +143,25 @@ def channel_performance(c: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_revenue_generated").desc_nulls_last(), F.col("channel").asc_nulls_first())
 
 
+def order_by_tier(df: DataFrame, column: str = "plan", tiers: tuple[str, ...] = PLAN_TIERS) -> DataFrame:
+    """Add ``tier_rank`` (1-based position of ``column`` in ``tiers``, null for
+    unlisted values) and sort by it, unlisted values last."""
+    return df.withColumn("tier_rank", tier_rank(F.col(column), tiers)).orderBy(
+        F.col("tier_rank").asc_nulls_last(), F.col(column)
+    )
+
+
 def plan_stats(c: DataFrame, tiers: tuple[str, ...] = PLAN_TIERS) -> DataFrame:
     """Unrounded per-plan figures in tier order; unlisted plans sort last."""
-    g = _plan_or_channel_counts(c, "plan")
-    return g.select(
+    g = _plan_or_channel_counts(c, "plan").select(
         "plan",
         F.col("_n").alias("total"),
         F.col("_churned").alias("churned"),
         ratio(F.col("_mrr"), F.col("_n")).alias("avg_mrr"),
         ratio(F.col("_tenure"), F.col("_n")).alias("avg_tenure"),
         ratio(F.col("_churned"), F.col("_n")).alias("churn_rate"),
-        tier_rank(F.col("plan"), tiers).alias("tier_rank"),
-    ).orderBy(F.col("tier_rank").asc_nulls_last(), F.col("plan"))
+    )
+    return order_by_tier(g, "plan", tiers)
 
 
 def channel_stats(c: DataFrame) -> DataFrame:
@@ -181,7 +196,7 @@ def channel_flags(c: DataFrame) -> DataFrame:
 
 def churn_by_plan_channel(c: DataFrame) -> DataFrame:
     """Churn share and mean tenure for every plan and channel pair that occurs."""
-    g = unique_customers(c).groupBy("plan", "channel").agg(
+    g = unique_customers(c, "plan", "channel", "churned", "tenure_months").groupBy("plan", "channel").agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.sum("churned").cast("long").alias("churned_customers"),
         F.avg("tenure_months").alias("avg_tenure"),

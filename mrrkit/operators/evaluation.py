@@ -205,6 +205,6 @@ def top_risk_customers(
     c: DataFrame, scores: DataFrame, k: int = TOP_RISK, score: str = "churn_probability"
 ) -> DataFrame:
     """The ``k`` active customers with the highest given churn probability."""
-    active = unique_customers(c).where(F.col("churned") == 0).select("customer_id", "plan", "mrr")
+    active = unique_customers(c, "churned", "plan", "mrr").where(F.col("churned") == 0).select("customer_id", "plan", "mrr")
     joined = scores.select("customer_id", score).join(active, on="customer_id", how="inner")
     return rank_top(joined, score, k).select("rank", "customer_id", "plan", "mrr", score)

@@ -37,7 +37,7 @@ def month_spine(c: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     month (or the ``as_of`` month), both inclusive. A start after the end gives
     no rows."""
     start, end = _run_bounds(as_of)
-    runs = unique_customers(c).select("customer_id", start.alias("_start"), end.alias("_end"))
+    runs = unique_customers(c, "signup_date", "churn_date").select("customer_id", start.alias("_start"), end.alias("_end"))
     months = runs.where(F.col("_start") <= F.col("_end")).select(
         "customer_id", F.explode(F.sequence("_start", "_end", F.expr("interval 1 month"))).alias("_month_dt")
     )
@@ -70,9 +70,7 @@ def _ledger_rows(
 ) -> DataFrame:
     start, end = _run_bounds(as_of)
     customers = with_plan_price(
-        unique_customers(c).select(
-            "customer_id", "signup_date", "churn_date", "plan", "channel", "seats"
-        ),
+        unique_customers(c, "signup_date", "churn_date", "plan", "channel", "seats"),
         plans,
     ).select("*", start.alias("_start"), end.alias("_end"))
 
@@ -207,7 +205,7 @@ def snapshot_ledger_check(c: DataFrame, e: DataFrame, month: str = "2024-12") ->
         .groupBy("customer_id")
         .agg(F.sum("mrr").cast("long").alias("ledger_mrr"))
     )
-    active = unique_customers(c).where(F.col("churned") == 0).select(
+    active = unique_customers(c, "churned", "mrr").where(F.col("churned") == 0).select(
         "customer_id", F.col("mrr").alias("snapshot_mrr")
     )
     joined = active.join(ledger, on="customer_id", how="left")
@@ -233,7 +231,7 @@ def ledger_lifetime_revenue(e: DataFrame, c: DataFrame) -> DataFrame:
             F.sum("mrr").cast("long").alias("billed_mrr"),
         )
     )
-    snapshot = unique_customers(c).select(
+    snapshot = unique_customers(c, "mrr", "tenure_months").select(
         "customer_id", (F.col("mrr") * F.col("tenure_months")).cast("long").alias("snapshot_ltv")
     )
     return per_customer.join(snapshot, on="customer_id", how="left")

@@ -78,13 +78,13 @@ def with_category_codes(u: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATU
 
 def encode_categoricals(c: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """One row per customer with the code of each categorical column."""
-    coded = with_category_codes(unique_customers(c), columns)
+    coded = with_category_codes(unique_customers(c, *columns), columns)
     return coded.select("customer_id", *[f"{col}_enc" for col in columns])
 
 
 def churn_features(c: DataFrame) -> DataFrame:
     """The feature table: four numeric columns, four codes and the label."""
-    coded = with_category_codes(unique_customers(c))
+    coded = with_category_codes(unique_customers(c, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL))
     return coded.select("customer_id", *FEATURES, LABEL)
 
 

@@ -189,33 +189,76 @@ def classify_movements(e: DataFrame) -> DataFrame:
     return levels.select("customer_id", "month", "mrr", event_type.alias("event_type"))
 
 
-def _next_month_pairs(e: DataFrame, by_plan: bool = False) -> DataFrame:
-    """Per customer-month (and plan), the four totals that NRR pairs need.
+def _stack_with_next_month(rows: DataFrame, current: dict[str, Column], following: dict[str, Column]) -> DataFrame:
+    """Each row twice: at its own month carrying ``current`` values, and at the
+    month before carrying ``following`` values, so that one aggregation per
+    customer-month sees a month and its next month side by side. This replaces
+    a self-join and reads the ledger once."""
+    zero = F.lit(0).cast("long")
+    names = list(current) + list(following)
+    own = F.struct(F.col("month").alias("month"), *[current.get(n, zero).cast("long").alias(n) for n in names])
+    before = F.struct(
+        shift_month("month", -1).alias("month"), *[following.get(n, zero).cast("long").alias(n) for n in names]
+    )
+    return rows.select("customer_id", F.inline(F.array(own, before)))
+
+
+def _pair_totals(e: DataFrame, by_plan: bool = False) -> DataFrame:
+    """Per customer-month (and starting plan), the four totals NRR pairs need.
 
     A pair joins a billable row of month m with any row of the same customer in
     month m + 1; with ``a`` billable rows and ``b`` next-month rows a customer
-    has ``a x b`` pairs. Summing over pairs factorises:
-    starting = sum(billable MRR) x b, ending = a x sum(next-month MRR).
-    The right side is grouped by the month before its own, so both sides come
-    out of their aggregation partitioned on the join key.
+    has ``a x b`` pairs. Sums over pairs factorise: starting = (billable MRR)
+    x b and ending = a x (next-month MRR), so pairs are never materialised.
     """
-    distinct_rows = e.distinct()
-    left_keys = ["customer_id", "month"] + (["plan"] if by_plan else [])
-    left = (
-        distinct_rows.where(is_billable())
-        .groupBy(*left_keys)
-        .agg(F.count(F.lit(1)).alias("_a"), F.sum("mrr").cast("long").alias("_a_mrr"))
+    rows = e.distinct()
+    billable = is_billable()
+    if not by_plan:
+        stacked = _stack_with_next_month(
+            rows.select("customer_id", "month", "mrr", billable.alias("_billable")),
+            current={
+                "_a": F.col("_billable").cast("long"),
+                "_a_mrr": F.when(F.col("_billable"), F.col("mrr")).otherwise(0),
+            },
+            following={"_b": F.lit(1), "_b_mrr": F.col("mrr")},
+        )
+        return stacked.groupBy("customer_id", "month").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ("_a", "_a_mrr", "_b", "_b_mrr")]
+        )
+    # Per plan: the starting side keeps its plan, the next month is summed over
+    # all plans; both sides come from one aggregate of the distinct rows.
+    per_plan = rows.groupBy("customer_id", "month", "plan").agg(
+        F.count_if(billable).alias("_a"),
+        F.sum(F.when(billable, F.col("mrr")).otherwise(0)).cast("long").alias("_a_mrr"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("mrr").cast("long").alias("_n_mrr"),
     )
-    right = (
-        distinct_rows.select("customer_id", shift_month("month", -1).alias("month"), "mrr")
-        .groupBy("customer_id", "month")
-        .agg(F.count(F.lit(1)).alias("_b"), F.sum("mrr").cast("long").alias("_b_mrr"))
+    following = per_plan.groupBy("customer_id", shift_month("month", -1).alias("month")).agg(
+        F.sum("_n").cast("long").alias("_b"), F.sum("_n_mrr").cast("long").alias("_b_mrr")
+    )
+    return per_plan.where(F.col("_a") > 0).join(following, on=["customer_id", "month"], how="inner")
+
+
+def next_month_pairs(e: DataFrame) -> DataFrame:
+    """Per customer and starting month: the NRR pair sums of that customer.
+
+    ``starting_mrr`` sums the billable rows' MRR over all pairs with a row of
+    the next calendar month, ``ending_mrr`` the next-month rows' MRR over the
+    same pairs. Only customer-months with at least one pair appear; summed per
+    month they give :func:`net_revenue_retention`.
+    """
+    pairs = _pair_totals(e).where((F.col("_a") > 0) & (F.col("_b") > 0))
+    return pairs.select(
+        "customer_id",
+        "month",
+        (F.col("_a_mrr") * F.col("_b")).cast("long").alias("starting_mrr"),
+        (F.col("_a") * F.col("_b_mrr")).cast("long").alias("ending_mrr"),
     )
-    return left.join(right, on=["customer_id", "month"], how="inner")
 
 
 def _nrr(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    sums = pairs.groupBy(*keys).agg(
+    paired = pairs.where((F.col("_a") > 0) & (F.col("_b") > 0))
+    sums = paired.groupBy(*keys).agg(
         F.sum(F.col("_a_mrr") * F.col("_b")).cast("long").alias("starting_mrr"),
         F.sum(F.col("_a") * F.col("_b_mrr")).cast("long").alias("ending_mrr"),
     )
@@ -235,12 +278,12 @@ def net_revenue_retention(e: DataFrame) -> DataFrame:
     half up to 1 place, null on a zero start. A customer absent next month adds
     to neither sum, so the last month has no row.
     """
-    return _nrr(_next_month_pairs(e), ["month"]).orderBy("month")
+    return _nrr(_pair_totals(e), ["month"]).orderBy("month")
 
 
 def net_revenue_retention_by_plan(e: DataFrame) -> DataFrame:
     """:func:`net_revenue_retention` per plan of the starting row."""
-    return _nrr(_next_month_pairs(e, by_plan=True), ["plan", "month"])
+    return _nrr(_pair_totals(e, by_plan=True), ["plan", "month"])
 
 
 def customer_level_nrr(e: DataFrame) -> DataFrame:
@@ -250,20 +293,21 @@ def customer_level_nrr(e: DataFrame) -> DataFrame:
     row in m + 1; starting sums their whole level in m, ending their level in
     m + 1.
     """
-    distinct_rows = e.distinct()
-    left = distinct_rows.groupBy("customer_id", "month").agg(
-        F.sum("mrr").cast("long").alias("_level"),
-        F.max(is_billable().cast("int")).alias("_billable"),
+    stacked = _stack_with_next_month(
+        e.distinct().select("customer_id", "month", "mrr", is_billable().alias("_billable")),
+        current={"_level": F.col("mrr"), "_billable": F.col("_billable").cast("long")},
+        following={"_next_rows": F.lit(1), "_next_level": F.col("mrr")},
     )
-    right = (
-        distinct_rows.select("customer_id", shift_month("month", -1).alias("month"), "mrr")
-        .groupBy("customer_id", "month")
-        .agg(F.sum("mrr").cast("long").alias("_next_level"))
+    levels = stacked.groupBy("customer_id", "month").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("_level", "_billable", "_next_rows", "_next_level")]
     )
-    pairs = left.where(F.col("_billable") == 1).join(right, on=["customer_id", "month"], how="inner")
-    sums = pairs.groupBy("month").agg(
-        F.sum("_level").cast("long").alias("starting_mrr"),
-        F.sum("_next_level").cast("long").alias("ending_mrr"),
+    sums = (
+        levels.where((F.col("_billable") > 0) & (F.col("_next_rows") > 0))
+        .groupBy("month")
+        .agg(
+            F.sum("_level").cast("long").alias("starting_mrr"),
+            F.sum("_next_level").cast("long").alias("ending_mrr"),
+        )
     )
     return sums.select(
         "month",
@@ -351,19 +395,46 @@ def monthly_kpis(e: DataFrame) -> DataFrame:
     """One row per ledger month: total MRR and customers, billable MRR (0 when
     none) and NRR (null when the month has no next-month pairs).
 
-    All three inputs are month-level aggregates, one row per calendar month."""
-    summary = mrr_summary(e).select("month", "total_mrr", "active_customers")
-    trend = mrr_trend(e).select("month", F.col("mrr").alias("billable_mrr"))
+    Month totals and billable MRR come from one aggregation; NRR is a
+    month-level result joined on at the end (one row per calendar month)."""
+    monthly = e.distinct().groupBy("month").agg(
+        F.sum("mrr").cast("long").alias("total_mrr"),
+        F.count_distinct("customer_id").alias("active_customers"),
+        _sum_if(is_billable()).alias("billable_mrr"),
+    )
     nrr = net_revenue_retention(e).select("month", "nrr_pct")
     return (
-        summary.join(trend, on="month", how="left")
-        .join(nrr, on="month", how="left")
-        .select(
-            "month",
-            "total_mrr",
-            "active_customers",
-            F.coalesce(F.col("billable_mrr"), F.lit(0)).cast("long").alias("billable_mrr"),
-            "nrr_pct",
-        )
+        monthly.join(nrr, on="month", how="left")
+        .select("month", "total_mrr", "active_customers", "billable_mrr", "nrr_pct")
         .orderBy("month")
     )
+
+
+def gross_revenue_retention(e: DataFrame, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> DataFrame:
+    """Monthly gross revenue retention: of last month's MRR, the share kept
+    this month ignoring expansion, 100 x (opening - contraction - churned) /
+    opening, half up to 1 place; null when nothing was billed the month before.
+    Built on :func:`mrr_bridge`."""
+    bridge = mrr_bridge(e, first_month, last_month)
+    retained = F.col("opening_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
+    return bridge.select(
+        "month",
+        "opening_mrr",
+        retained.cast("long").alias("retained_mrr"),
+        round_ratio(retained * 100, F.col("opening_mrr"), 1).alias("grr_pct"),
+    ).orderBy("month")
+
+
+def quick_ratio(e: DataFrame, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> DataFrame:
+    """Monthly SaaS quick ratio: MRR gained (new + expansion) over MRR lost
+    (contraction + churned); null in a month that lost nothing. Built on
+    :func:`mrr_bridge`."""
+    bridge = mrr_bridge(e, first_month, last_month)
+    gained = F.col("new_mrr") + F.col("expansion_mrr")
+    lost = F.col("contraction_mrr") + F.col("churned_mrr")
+    return bridge.select(
+        "month",
+        gained.cast("long").alias("gained_mrr"),
+        lost.cast("long").alias("lost_mrr"),
+        ratio(gained, lost).alias("quick_ratio"),
+    ).orderBy("month")

@@ -13,7 +13,7 @@ from mrrkit.operators.customers import unique_customers
 def customer_segments(c: DataFrame, thresholds: SegmentThresholds = SegmentThresholds()) -> DataFrame:
     """Each customer with the first segment rule that holds (see
     :func:`mrrkit.functions.rules.segment`)."""
-    return unique_customers(c).select(
+    return unique_customers(c, "plan", "mrr", "tenure_months", "churned", "nps_score").select(
         "customer_id",
         "plan",
         "mrr",

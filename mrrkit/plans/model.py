@@ -73,7 +73,7 @@ def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = unique_customers(Inputs(spark, data_dir).customers).select("customer_id", "churned")
+    customers = unique_customers(Inputs(spark, data_dir).customers, "churned")
     return model.stratified_split(customers)
 
 
@@ -136,7 +136,7 @@ def model_risk_ranking(
     t = Inputs(spark, data_dir)
     active = split_features(spark, data_dir, output_dir).where(F.col("churned") == 0)
     scored = model.score_churn(fitted, model.model_input(active)).select("customer_id", "churn_probability")
-    details = unique_customers(t.customers).select("customer_id", "plan", "mrr")
+    details = unique_customers(t.customers, "plan", "mrr")
     ranked = evaluation.rank_top(scored.join(details, on="customer_id", how="inner"), "churn_probability", k)
     ranked = ranked.select("rank", "customer_id", "plan", "mrr", "churn_probability")
     path = table_path(spark, f"churn_risk_ranking_{source_tag(data_dir)}", output_dir)

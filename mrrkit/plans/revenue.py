@@ -78,3 +78,15 @@ def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_kpis(_ledger(spark, data_dir))
+
+
+def gross_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.gross_revenue_retention(_ledger(spark, data_dir))
+
+
+def quick_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.quick_ratio(_ledger(spark, data_dir))
+
+
+def next_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.next_month_pairs(_ledger(spark, data_dir))
