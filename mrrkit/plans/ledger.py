@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mrrkit.operators import ledger
 from mrrkit.operators.customers import SNAPSHOT_DATE
@@ -39,14 +40,16 @@ def ledger_build(
     output_dir: str | None = None,
     as_of: dt.date = SNAPSHOT_DATE,
 ) -> DataFrame:
-    """Build the whole ledger from the snapshot, prices and seat offsets and
-    replace the stored ledger table with it. Returns the built rows as a plan
-    over the inputs, so later rewrites of the table cannot invalidate it."""
+    """Build the whole ledger from the snapshot, prices and seat offsets,
+    replace the stored ledger table with it and return the stored table.
+
+    The returned DataFrame reads the stored files: consume it before a later
+    job (such as :func:`ledger_month_refresh`) replaces them."""
     t = Inputs(spark, data_dir)
     built = ledger.build_mrr_events(t.customers, t.plans, as_of, t.seat_changes)
     path = ledger_location(spark, data_dir, output_dir)
     built.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
-    return built
+    return read_built_ledger(spark, path)
 
 
 def ledger_month_refresh(
@@ -62,7 +65,7 @@ def ledger_month_refresh(
     rows = ledger.build_ledger_month(t.customers, t.plans, month, as_of, t.seat_changes)
     path = ledger_location(spark, data_dir, output_dir)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
-    return rows
+    return read_built_ledger(spark, path).where(F.col("month") == month)
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:

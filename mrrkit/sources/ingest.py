@@ -48,6 +48,11 @@ def customer_violations(checked: DataFrame) -> DataFrame:
     return checked.select("customer_id", F.explode("broken_rules").alias("rule"))
 
 
+def counted_rows(e: DataFrame) -> DataFrame:
+    """Distinct ledger rows with ``_copies``, how often each was loaded."""
+    return e.groupBy(*e.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def ledger_violations(e: DataFrame) -> DataFrame:
     """One row per (customer_id, month, rule) the raw ledger breaks.
 
@@ -61,7 +66,11 @@ def ledger_violations(e: DataFrame) -> DataFrame:
     Rows are first reduced to distinct rows with their copy counts, then to one
     row per customer-month; only that reduced table is windowed by customer.
     """
-    rows = e.groupBy(*e.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return violations_of_counted(counted_rows(e))
+
+
+def violations_of_counted(rows: DataFrame) -> DataFrame:
+    """:func:`ledger_violations` from the output of :func:`counted_rows`."""
     is_churn = F.col("event_type") == "churned"
     per_month = rows.groupBy("customer_id", "month").agg(
         F.max(F.col("_copies") > 1).alias("_repeated_row"),
