@@ -138,3 +138,24 @@ def test_summary_parts_add_up(spark, folder):
         parts = r.recurring_mrr + r.new_mrr + r.expansion_mrr + r.contraction_mrr + r.churned_mrr
         assert parts + untyped.get(month, 0) == r.total_mrr
         assert trend.get(month, 0) == r.total_mrr - r.churned_mrr - untyped.get(month, 0)
+
+
+def test_lifecycle_reproduces_snapshot(spark):
+    c = Inputs(spark, table_dir("sf0.01")).customers
+    recomputed = customer_ops.customer_lifecycle(c)
+    stored = c.select("customer_id", "churned", "tenure_months").distinct()
+    assert recomputed.exceptAll(stored).count() == 0 and stored.exceptAll(recomputed).count() == 0
+
+
+def test_ingest_flags_every_broken_churn_flag(spark):
+    t = Inputs(spark, table_dir("odd"))
+    checked = ingest.check_customers(t.customers, t.plans)
+    flagged = {
+        r.customer_id for r in ingest.customer_violations(checked).where("rule = 'churn_flag_mismatch'").collect()
+    }
+    u = t.customers.distinct()
+    expected = {
+        r.customer_id
+        for r in u.where("(churned = 1 AND churn_date IS NULL) OR (churned = 0 AND churn_date IS NOT NULL)").collect()
+    }
+    assert flagged == expected and len(expected) > 0
