@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrkit.functions.months import month_text
+from mrrkit.functions.months import month_start, month_text
 from mrrkit.functions.rounding import round_ratio
 from mrrkit.operators.customers import unique_customers
 from mrrkit.operators.revenue import billable_events
@@ -118,3 +118,37 @@ def cohort_mrr(c: DataFrame, e: DataFrame) -> DataFrame:
     return joined.groupBy("cohort_month", "month").agg(
         F.sum("_mrr").cast("long").alias("mrr"), F.count(F.lit(1)).alias("customers")
     )
+
+
+def cohort_revenue_retention(c: DataFrame, e: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Billable ledger MRR of each signup cohort at ages 0..``horizon`` months
+    after its signup month, and that MRR as a % of the cohort's month-0 MRR
+    (half up to 1 place; null when the cohort billed nothing in month 0).
+
+    The revenue counterpart of :func:`cohort_survival`: expansion can lift it
+    above 100. Ledger rows are reduced to one per customer-month before the
+    join with the snapshot; the window sees at most ``horizon + 1`` rows per
+    cohort.
+    """
+    levels = billable_events(e).groupBy("customer_id", "month").agg(F.sum("mrr").cast("long").alias("_mrr"))
+    cohorts = unique_customers(c, "signup_date").select(
+        "customer_id", F.trunc("signup_date", "MM").alias("_cohort_dt")
+    )
+    joined = levels.join(cohorts, on="customer_id", how="inner").select(
+        month_text("_cohort_dt").alias("cohort_month"),
+        F.months_between(month_start("month"), F.col("_cohort_dt")).cast("int").alias("age"),
+        "_mrr",
+    )
+    per_age = (
+        joined.where((F.col("age") >= 0) & (F.col("age") <= horizon))
+        .groupBy("cohort_month", "age")
+        .agg(F.sum("_mrr").cast("long").alias("mrr"), F.count(F.lit(1)).alias("customers"))
+    )
+    month0 = F.sum(F.when(F.col("age") == 0, F.col("mrr"))).over(Window.partitionBy("cohort_month"))
+    return per_age.select(
+        "cohort_month",
+        "age",
+        "mrr",
+        "customers",
+        round_ratio(F.col("mrr") * 100, month0, 1).alias("retention_pct"),
+    ).orderBy("cohort_month", "age")

@@ -94,6 +94,17 @@ def mrr_trend(e: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+def arpa_trend(e: DataFrame) -> DataFrame:
+    """Average revenue per paying account per month: billable MRR over the
+    distinct customers with a billable row that month."""
+    monthly = billable_events(e).groupBy("month").agg(
+        F.sum("mrr").cast("long").alias("mrr"), F.count_distinct("customer_id").alias("paying_customers")
+    )
+    return monthly.select(
+        "month", "mrr", "paying_customers", ratio(F.col("mrr"), F.col("paying_customers")).alias("arpa")
+    ).orderBy("month")
+
+
 def mrr_trend_by_plan(e: DataFrame) -> DataFrame:
     """Billable MRR and distinct paying customers per ledger plan and month."""
     return billable_events(e).groupBy("plan", "month").agg(

@@ -90,3 +90,7 @@ def quick_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.next_month_pairs(_ledger(spark, data_dir))
+
+
+def arpa_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.arpa_trend(_ledger(spark, data_dir))

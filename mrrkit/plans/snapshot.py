@@ -76,6 +76,11 @@ def cohort_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_mrr(t.customers, t.mrr_events)
 
 
+def cohort_revenue_retention(spark: SparkSession, data_dir: str, horizon: int = cohorts.HORIZON_MONTHS) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return cohorts.cohort_revenue_retention(t.customers, t.mrr_events, horizon)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(Inputs(spark, data_dir).customers)
 
