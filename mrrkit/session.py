@@ -1,0 +1,50 @@
+"""Session settings sized for the input.
+
+The largest shuffles de-duplicate the ledger, so their size follows the
+ledger's bytes. Starting with enough shuffle partitions for the target
+partition size and letting adaptive execution coalesce small ones keeps every
+partition within executor memory at any scale; skew-join splitting covers a
+join key that still carries a large share of rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# Initial shuffle partition size; adaptive execution coalesces below it.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Scan split size.
+SCAN_SPLIT_BYTES = 128 * 1024 * 1024
+MIN_SHUFFLE_PARTITIONS = 8
+MAX_SHUFFLE_PARTITIONS = 500_000
+
+
+def input_bytes(spark: SparkSession, data_dir: str) -> int:
+    """Total bytes stored under ``data_dir``, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def recommended_conf(total_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings for an input of ``total_bytes``: one initial shuffle partition
+    per ``target_bytes`` (within bounds), adaptive coalescing and skew splits."""
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, -(-total_bytes // target_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(SCAN_SPLIT_BYTES),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def configure_for(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Apply :func:`recommended_conf` for the tables in ``data_dir``."""
+    conf = recommended_conf(input_bytes(spark, data_dir))
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf

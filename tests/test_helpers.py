@@ -39,3 +39,12 @@ def test_stream_source_accepts_a_file_or_a_folder(spark, scratch):
 def test_source_tags_are_stable_and_distinct():
     assert source_tag("/a") == source_tag("/a")
     assert source_tag("/a") != source_tag("/b")
+
+
+def test_recommended_partitions_follow_input_size(spark):
+    from mrrkit.session import input_bytes, recommended_conf
+
+    assert recommended_conf(0)["spark.sql.shuffle.partitions"] == "8"
+    hundred_tb = 100 * 1024**4
+    assert recommended_conf(hundred_tb)["spark.sql.shuffle.partitions"] == str(hundred_tb // (256 * 1024**2))
+    assert input_bytes(spark, table_dir("sf0.001")) > 0
