@@ -19,7 +19,7 @@ METRIC_VIEWS = (
 )
 
 
-def oracle_queries() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Query name to SQL text, for every ``.sql`` file in this package, plus
     ``metric_views``: the row count of each view's query."""
     out = {}
