@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from mrrkit.llm.common import connected_components, read_parquet_table, slices, stored
 from mrrkit.llm.repetition import split_words
@@ -143,7 +144,7 @@ def find_links(sets: list[np.ndarray], similarity: float, split: int | None = No
 
 
 def _sets(df: DataFrame, length: int, similarity: float, whole: bool) -> DataFrame:
-    """``doc``, ``n_shingles``, ``node`` (hash of the set) and the set's keys, or
+    """``doc``, ``text_hash``, ``n_shingles``, ``node`` (hash of the set) and the set's keys, or
     the set itself if ``whole``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,11 +154,12 @@ def _sets(df: DataFrame, length: int, similarity: float, whole: bool) -> DataFra
                 nodes = [int(_mix(np.add.reduce(_mix(s + ODD), keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in found]
             data = pa.array([s.tobytes() for s in found], pa.binary()) if whole else pa.array([part_keys(s, similarity) for s in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [part["doc"], pa.array([len(s) for s in found], pa.int64()), pa.array(nodes, pa.int64()), data], ["doc", "n_shingles", "node", "data"]
+                [part["doc"], part["text_hash"], pa.array([len(s) for s in found], pa.int64()), pa.array(nodes, pa.int64()), data], ["doc", "text_hash", "n_shingles", "node", "data"]
             )
 
-    schema = df.select("doc").schema.add("n_shingles", "long").add("node", "long")
-    return df.select("doc", "text").mapInArrow(work, f"{schema.simpleString()[7:-1].replace(':', ' ')}, data {'binary' if whole else 'array<long>'}")
+    rows = df.select("doc", F.xxhash64("text").alias("text_hash"), "text")
+    schema = rows.select("doc", "text_hash").schema.add("n_shingles", "long").add("node", "long")
+    return rows.mapInArrow(work, schema.add("data", BinaryType() if whole else ArrayType(LongType())))
 
 
 def _block_links(suspects: DataFrame, similarity: float) -> DataFrame:
@@ -186,10 +188,12 @@ def _block_links(suspects: DataFrame, similarity: float) -> DataFrame:
 
 
 def overlap_components(df: DataFrame, length: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc, n_shingles, component)`` for every row of ``df``, where
+    """``(doc, text_hash, n_shingles, component, group)`` for every row of ``df``.
+
     ``component`` is the smallest ``key`` that links lead to, its own included.
-    Texts without words link with nothing. Rows with equal texts link whatever
-    their keys; a null key is never a component's name unless it is alone."""
+    Texts without words link with nothing and have no ``group``; all others have
+    one number for each component. Rows with equal texts link whatever their
+    keys; a null key names a component only if there is no other."""
     docs = df.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     sets = stored(_sets(docs, length, similarity, whole=False), "shingle-keys")
     keys = sets.filter("node is not null").dropDuplicates(["node"]).select("node", F.explode("data").alias("part"))
@@ -200,13 +204,30 @@ def overlap_components(df: DataFrame, length: int, similarity: float, key: str =
     # The texts of suspects are read again, one for each distinct set.
     named = sets.join(groups, "node").groupBy("node").agg(F.min("doc").alias("doc")).select("doc").distinct()
     texts = docs.join(named.withColumnRenamed("doc", "suspect"), F.expr("doc <=> suspect"), "left_semi")
-    suspects = _sets(texts, length, similarity, whole=True).dropDuplicates(["node"]).join(groups, "node").drop("doc")
+    suspects = _sets(texts, length, similarity, whole=True).dropDuplicates(["node"]).join(groups, "node").drop("doc", "text_hash")
     links = stored(_block_links(suspects, similarity), "links")
 
     parts = stored(connected_components(links), "linked-sets")
-    member = sets.select("doc", "n_shingles", "node").join(parts, "node", "left").withColumn("set", F.coalesce("component", "node"))
+    member = sets.select("doc", "text_hash", "n_shingles", "node").join(parts, "node", "left").withColumn("set", F.coalesce("component", "node"))
     lowest = member.filter("set is not null").groupBy("set").agg(F.min("doc").alias("lowest")).withColumnRenamed("set", "of")
-    return member.join(lowest, F.expr("set = of"), "left").select("doc", "n_shingles", F.coalesce("lowest", "doc").alias("component"))
+    return member.join(lowest, F.expr("set = of"), "left").select(
+        "doc", "text_hash", "n_shingles", F.coalesce("lowest", "doc").alias("component"), F.col("set").alias("group")
+    )
+
+
+def keep_one_each(df: DataFrame, length: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``df`` for each component: that with the smallest key, and of
+    several texts under it the one with the smallest hash. Texts without words
+    all stay. Columns are as they were."""
+    found = stored(overlap_components(df, length, similarity, key, text), "overlap-groups").filter("group is not null")
+    first = found.groupBy("group").agg(F.min(F.struct("doc", "text_hash")).alias("first"))
+    others = found.join(first, "group").filter("not (struct(doc, text_hash) <=> first)").select("doc", "text_hash").distinct()
+    hashed = df.select(F.struct(*df.columns).alias("row"), df[key].alias("own_key"), F.xxhash64(df[text]).alias("own_hash"))
+    rest = hashed.join(others, F.expr("own_key <=> doc and own_hash = text_hash"), "left_anti")
+    # The same text can stand under one key several times.
+    wordless = F.when(F.coalesce(F.col("row")[text], F.lit("")).rlike(r"[^ \t-\r]"), F.lit(0)).otherwise(F.monotonically_increasing_id())
+    single = rest.withColumn("turn", wordless).dropDuplicates(["own_key", "own_hash", "turn"])
+    return single.select(*(F.col("row").getField(c).alias(c) for c in df.columns))
 
 
 def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
