@@ -54,7 +54,7 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct runs of
     ``length`` words, ASCII letters in lower case. A shorter text has one run of
     all its words; one without words has none."""
-    words, starts = split_words(pc.ascii_lower(texts.fill_null("").cast(pa.large_string())))
+    words, starts = split_words(pc.ascii_lower(texts.fill_null("")))
     coded = words.dictionary_encode()
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)[coded.indices.to_numpy()]
     with np.errstate(over="ignore"):
