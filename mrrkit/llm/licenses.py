@@ -126,7 +126,8 @@ def find_notices(text: str | None) -> list[tuple[str, float, int, int]]:
 
 def scan_licenses(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each licence notice: ``key``, ``license``, ``coverage``,
-    ``begin`` and ``end`` (character offsets) and ``notice``, its text. Texts
+    ``begin`` and ``end`` (character offsets of the first and behind the last
+    word that matches) and ``notice``, the text between. Texts
     without a notice, empty and null ones have no row."""
     names = ["license", "coverage", "begin", "end", "notice"]
 

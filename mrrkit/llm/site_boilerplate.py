@@ -24,7 +24,7 @@ SKETCH_LOG2 = 11
 
 def _line_key(line: Column) -> Column:
     """Hash of a line without the white space around it; null if blank."""
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
+    trimmed = F.btrim(line, F.lit(" \t\r\x0b\x0c"))
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
