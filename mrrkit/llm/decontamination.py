@@ -78,10 +78,10 @@ def _suspect_windows(suspects: DataFrame, length: int) -> DataFrame:
     if length == WINDOW:
         width = WINDOW - GRAM + 1
         near = suspects.withColumn("marks", F.transform("grams", lambda g: F.array_contains("hits", g)))
-        found = lambda i: F.array_contains(F.slice("marks", i, width), True)
+        found = lambda i: F.array_contains(F.slice("marks", i, width), True)
     else:
         near = suspects.withColumn("marks", F.transform(_grams(F.col("words"), length), lambda g: F.array_contains("hits", g)))
-        found = lambda i: F.element_at("marks", i)
+        found = lambda i: F.element_at("marks", i)
     last = F.size("words") - length + 1
     starts = F.explode_outer(F.when(last > 0, F.filter(F.sequence(F.lit(1), last), found)))
     run = F.slice("words", F.col("at"), length)

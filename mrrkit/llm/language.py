@@ -50,7 +50,7 @@ class ByteNetwork:
 
     @classmethod
     def new(cls, languages: list[str], rng: np.random.Generator) -> ByteNetwork:
-        draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
+        draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
         weights = {f"{k}{d}": draw(3 * HIDDEN, n) for d in (0, 1) for k, n in (("x", 256), ("h", HIDDEN))}
         weights |= {"o0": draw(len(languages), HIDDEN), "o1": draw(len(languages), HIDDEN), "b": np.zeros((len(languages), 1), np.float32)}
         return cls(languages, weights)

@@ -190,7 +190,7 @@ def test_gradients_and_languages(spark):
     network = language.ByteNetwork.new(["a", "b"], rng)
     network.weights = {k: w.astype(float) for k, w in network.weights.items()}
     codes, labels = rng.integers(97, 100, (5, 4)), np.array([0, 1, 1, 0])
-    loss = lambda: -np.log(network.probabilities(codes)[:, labels, np.arange(4)]).mean()
+    loss = lambda: -np.log(network.probabilities(codes)[:, labels, np.arange(4)]).mean()
     for name, grad in network.gradients(codes, labels).items():
         at = (1, 98 if name[0] == "x" else 0)
         network.weights[name][at] += 1e-4
