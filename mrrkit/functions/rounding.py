@@ -23,10 +23,11 @@ def round_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     Both arguments must be integral. Null when m is 0 or either side is null.
     """
     scale = 10**places
-    n = numerator.cast("long")
-    m = denominator.cast("long")
+    # As decimals, since twice a large sum times the scale can exceed a long.
+    n = numerator.cast("decimal(38,0)")
+    m = denominator.cast("decimal(38,0)")
     sign = F.signum(n) * F.signum(m)
-    magnitude = int_div(F.lit(2) * F.abs(n) * F.lit(scale) + F.abs(m), F.lit(2) * F.abs(m))
+    magnitude = F.call_function("div", F.lit(2) * F.abs(n) * F.lit(scale) + F.abs(m), F.lit(2) * F.abs(m))
     return F.when(m != 0, (sign * magnitude).cast("double") / F.lit(float(scale)))
 
 

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrkit.functions.joins import broadcast_if_small
 from mrrkit.functions.rounding import ratio, round_ratio
 from mrrkit.functions.rules import PLAN_TIERS, tier_rank
 
@@ -58,9 +57,9 @@ def customer_lifecycle(c: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFram
 def with_plan_price(df: DataFrame, plans: DataFrame, price_col: str = "price") -> DataFrame:
     """Attach the catalogue price of ``df.plan``; fails on a plan not in ``plans``.
 
-    The catalogue is a lookup table: it is broadcast when its size check passes.
+    Spark broadcasts the catalogue while it is below its size threshold.
     """
-    catalogue = broadcast_if_small(plans.select("plan", F.col("price").alias("_price")))
+    catalogue = plans.select("plan", F.col("price").alias("_price"))
     joined = df.join(catalogue, on="plan", how="left")
     checked = F.when(
         F.col("_price").isNull(),

@@ -18,8 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mrrkit.functions.joins import broadcast_if_small
-from mrrkit.functions.ranking import dense_codes, running_totals
+from mrrkit.functions.ranking import dense_codes
 from mrrkit.functions.rounding import int_div
 from mrrkit.functions.rules import display_label
 from mrrkit.operators.customers import unique_customers
@@ -60,11 +59,11 @@ def category_codes(u: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES)
 def with_category_codes(u: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """Add ``<column>_enc`` codes (see :func:`category_codes`), fitted on ``u``.
 
-    The code table is materialised once (a reliable checkpoint) and broadcast
-    only when its size check passes; otherwise the joins shuffle.
+    The code table is materialised once (a reliable checkpoint), and Spark
+    broadcasts it while it is below its size threshold.
     """
     checkpoint_root(u.sparkSession)
-    codes = broadcast_if_small(category_codes(u, columns).checkpoint())
+    codes = category_codes(u, columns).checkpoint()
     out = u
     for column in columns:
         text_col = f"_{column}_text"
@@ -88,6 +87,10 @@ def churn_features(c: DataFrame) -> DataFrame:
     return coded.select("customer_id", *FEATURES, LABEL)
 
 
+# Equal ranges of the hash, as a power of two, over which a split counts rows.
+HASH_RANGE_BITS = 16
+
+
 def _class_quotas(labels: DataFrame, label: str, test_fraction: float) -> DataFrame:
     """Test places per class: floor of the class's share of ceil(f x n), then
     the leftover places one each to the largest fractional parts. All in
@@ -122,19 +125,33 @@ def stratified_split(
     The test set has ceil(f x n) rows, shared between classes as above. Within
     a class, rows are ordered by a seeded hash of ``key`` and the first quota
     rows are test rows, so the split depends only on the seed and the keys, not
-    on partitioning. Ranks come from bucketed running counts, not one window
-    per class.
+    on partitioning.
+
+    Hashes are uniform, so counts over equal ranges of them show in which range
+    a class's last test row lies; only that range is put in order. The rows
+    themselves are compared with that last row and never shuffled by class.
     """
-    keyed = df.select("*", F.xxhash64(F.lit(seed), F.col(key)).alias("_h"), F.lit(1).cast("long").alias("_one"))
-    ranked = running_totals(
-        keyed, key="_h", sums=["_one"], order_by=["_h", key], group_by=[label], inclusive=False
-    )
+    def placed(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
+        return hashed.withColumn("_range", F.shiftright("_h", 64 - HASH_RANGE_BITS))
+
+    rows = placed(df.select(label, key))
+    earlier = Window.partitionBy(label).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(label, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     quotas = _class_quotas(df.select(label), label, test_fraction)
-    return (
-        ranked.join(quotas, on=label, how="inner")
-        .withColumn("is_test", F.col("cum__one") < F.col("_quota"))
-        .drop("_h", "_one", "cum__one", "_quota")
+    # One row per class from here on.
+    last_range = counts.join(quotas, label).where("_before < _quota and _quota <= _before + _n")
+    turn = F.row_number().over(Window.partitionBy(label).orderBy("_h", key))
+    last_rows = (
+        rows.join(F.broadcast(last_range.select(label, "_range", "_before", "_quota")), [label, "_range"])
+        .withColumn("_turn", turn)
+        .where("_before + _turn = _quota")
+        .select(label, F.struct("_h", key).alias("_last"))
     )
+    is_test = F.coalesce(F.struct("_h", key) <= F.col("_last"), F.lit(False))
+    marked = placed(df).join(F.broadcast(last_rows), on=label, how="left").withColumn("is_test", is_test)
+    return marked.select(label, *[c for c in df.columns if c != label], "is_test")
 
 
 def model_input(features: DataFrame, feature_cols: Sequence[str] = FEATURES) -> DataFrame:

@@ -353,8 +353,8 @@ def month_transitions(e: DataFrame, first_month: str = FIRST_MONTH, last_month:
 
 def _with_all_months(monthly: DataFrame, first_month: str, last_month: str, zero_cols: list[str]) -> DataFrame:
     """Left-join monthly results onto the calendar so empty months appear."""
-    spark = monthly.sparkSession
-    calendar = spark.range(1).select(F.explode(calendar_months(first_month, last_month)).alias("month"))
+    ends = monthly.sparkSession.range(1).select(F.lit(first_month).alias("_first"), F.lit(last_month).alias("_last"))
+    calendar = ends.select(F.explode(calendar_months(F.col("_first"), F.col("_last"))).alias("month"))
     joined = calendar.join(monthly, on="month", how="left")
     return joined.select("month", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in zero_cols])
 
@@ -419,12 +419,17 @@ def monthly_kpis(e: DataFrame) -> DataFrame:
     )
 
 
-def gross_revenue_retention(e: DataFrame, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> DataFrame:
+def _ledger_months(e: DataFrame) -> tuple[Column, Column]:
+    """First and last month of a ledger, read when the result is."""
+    return e.agg(F.min("month")).scalar(), e.agg(F.max("month")).scalar()
+
+
+def gross_revenue_retention(e: DataFrame) -> DataFrame:
     """Monthly gross revenue retention: of last month's MRR, the share kept
     this month ignoring expansion, 100 x (opening - contraction - churned) /
     opening, half up to 1 place; null when nothing was billed the month before.
     Built on :func:`mrr_bridge`."""
-    bridge = mrr_bridge(e, first_month, last_month)
+    bridge = mrr_bridge(e, *_ledger_months(e))
     retained = F.col("opening_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
     return bridge.select(
         "month",
@@ -434,11 +439,11 @@ def gross_revenue_retention(e: DataFrame, first_month: str = FIRST_MONTH, last_m
     ).orderBy("month")
 
 
-def quick_ratio(e: DataFrame, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> DataFrame:
+def quick_ratio(e: DataFrame) -> DataFrame:
     """Monthly SaaS quick ratio: MRR gained (new + expansion) over MRR lost
     (contraction + churned); null in a month that lost nothing. Built on
     :func:`mrr_bridge`."""
-    bridge = mrr_bridge(e, first_month, last_month)
+    bridge = mrr_bridge(e, *_ledger_months(e))
     gained = F.col("new_mrr") + F.col("expansion_mrr")
     lost = F.col("contraction_mrr") + F.col("churned_mrr")
     return bridge.select(

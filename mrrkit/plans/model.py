@@ -1,5 +1,5 @@
-"""Churn-model jobs. The model is fitted once per input folder and parameter
-set, saved under the warehouse folder, and loaded by every later job that
+"""Churn-model jobs. The model is fitted once per state of the customer table and
+parameter set, saved under the warehouse folder, and loaded by every later job that
 scores or inspects it."""
 
 from __future__ import annotations
@@ -13,27 +13,26 @@ from pyspark.sql import functions as F
 from mrrkit.operators import evaluation, model
 from mrrkit.operators.customers import unique_customers
 from mrrkit.plans.inputs import Inputs
-from mrrkit.storage import checkpoint_root, is_directory, source_tag, table_path
+from mrrkit.storage import checkpoint_root, data_version, finished_version, new_version, source_tag, table_path
 
 _loaded: dict[str, GBTClassificationModel] = {}
 
 
-def _model_path(spark: SparkSession, data_dir: str, params: model.GbtParams, output_dir: str | None) -> str:
-    tag = source_tag(data_dir, repr(sorted(asdict(params).items())))
-    return table_path(spark, f"churn_model_{tag}", output_dir)
+def _customers_version(spark: SparkSession, data_dir: str) -> str:
+    return data_version(spark, f"{data_dir.rstrip('/')}/customers.parquet")
 
 
-def split_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, rebuild: bool = False) -> DataFrame:
+def split_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Features of every customer with the stratified ``is_test`` flag.
 
-    Built once per input folder and stored as a table, so the fit and every
-    later scoring job read the same rows without recomputing the encoding and
-    the split."""
-    path = table_path(spark, f"churn_features_split_{source_tag(data_dir)}", output_dir)
-    if not rebuild and is_directory(spark, path):
-        return spark.read.parquet(path)
-    features = model.churn_features(Inputs(spark, data_dir).customers)
-    model.stratified_split(features).write.mode("overwrite").parquet(path)
+    Stored once for each state of the customer table, so the fit and every later
+    scoring job read the same rows without recomputing them."""
+    root = table_path(spark, f"churn_features_split_{_customers_version(spark, data_dir)}", output_dir)
+    path = finished_version(spark, root)
+    if path is None:
+        path = new_version(root)
+        features = model.churn_features(Inputs(spark, data_dir).customers)
+        model.stratified_split(features).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -42,25 +41,23 @@ def load_or_fit(
     data_dir: str,
     params: model.GbtParams = model.GbtParams(),
     output_dir: str | None = None,
-    refit: bool = False,
 ) -> GBTClassificationModel:
-    """The stored model for these inputs and parameters, fitted on the
-    training split and saved first if none is stored (or ``refit``)."""
-    path = _model_path(spark, data_dir, params, output_dir)
-    if not refit:
-        if path in _loaded:
-            return _loaded[path]
-        try:
-            fitted = GBTClassificationModel.load(path)
-            _loaded[path] = fitted
-            return fitted
-        except Exception:  # no stored model yet
-            pass
-    checkpoint_root(spark)  # boosting checkpoints its running predictions there
-    train = model.model_input(split_features(spark, data_dir, output_dir).where(~F.col("is_test")))
-    fitted = model.fit_churn_model(train, params)
-    fitted.write().overwrite().save(path)
-    _loaded[path] = fitted
+    """The stored model for the present customer table and these parameters,
+    fitted on the training split and saved first if there is none."""
+    tag = source_tag(_customers_version(spark, data_dir), repr(sorted(asdict(params).items())))
+    root = table_path(spark, f"churn_model_{tag}", output_dir)
+    if root in _loaded:
+        return _loaded[root]
+    # A model's trees are written last.
+    path = finished_version(spark, root, "data/_SUCCESS")
+    if path is not None:
+        fitted = GBTClassificationModel.load(path)
+    else:
+        checkpoint_root(spark)  # boosting checkpoints its running predictions there
+        train = model.model_input(split_features(spark, data_dir, output_dir).where(~F.col("is_test")))
+        fitted = model.fit_churn_model(train, params)
+        fitted.save(new_version(root))
+    _loaded[root] = fitted
     return fitted
 
 
@@ -93,30 +90,32 @@ def fit_churn_model(spark: SparkSession, data_dir: str, params: model.GbtParams
     )
 
 
-def score_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_churn(spark: SparkSession, data_dir: str, params: model.GbtParams = model.GbtParams()) -> DataFrame:
     """Held-out customers scored by the stored model."""
-    fitted = load_or_fit(spark, data_dir)
+    fitted = load_or_fit(spark, data_dir, params)
     test = model.model_input(split_features(spark, data_dir).where(F.col("is_test")))
     return model.score_churn(fitted, test).select("customer_id", "churned", "prediction", "churn_probability")
 
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.feature_importances(spark, load_or_fit(spark, data_dir))
+def feature_importances(spark: SparkSession, data_dir: str, params: model.GbtParams = model.GbtParams()) -> DataFrame:
+    return model.feature_importances(spark, load_or_fit(spark, data_dir, params))
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.top_features(feature_importances(spark, data_dir))
+def top_features(spark: SparkSession, data_dir: str, params: model.GbtParams = model.GbtParams()) -> DataFrame:
+    return model.top_features(feature_importances(spark, data_dir, params))
 
 
-def churn_model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_model_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: model.GbtParams = model.GbtParams()
+) -> DataFrame:
     """Encode, split, fit (once), score the test customers, store the scores
     as a table and evaluate them in one row."""
-    fitted = load_or_fit(spark, data_dir, output_dir=output_dir)
+    fitted = load_or_fit(spark, data_dir, params, output_dir)
     rows = split_features(spark, data_dir, output_dir)
     test = model.model_input(rows.where(F.col("is_test")))
     scored = model.score_churn(fitted, test).select("customer_id", "churned", "prediction", "churn_probability")
-    path = table_path(spark, f"churn_test_scores_{source_tag(data_dir)}", output_dir)
-    scored.write.mode("overwrite").parquet(path)
+    path = new_version(table_path(spark, f"churn_test_scores_{source_tag(data_dir)}", output_dir))
+    scored.write.parquet(path)
     stored = spark.read.parquet(path)
     auc = evaluation.roc_auc(stored).scalar()
     train_rows = rows.where(~F.col("is_test")).agg(F.count(F.lit(1))).scalar()
@@ -128,17 +127,21 @@ def churn_model_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def model_risk_ranking(
-    spark: SparkSession, data_dir: str, k: int = evaluation.TOP_RISK, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int = evaluation.TOP_RISK,
+    output_dir: str | None = None,
+    params: model.GbtParams = model.GbtParams(),
 ) -> DataFrame:
     """Score every active customer with the stored model, keep the ``k`` most
     at risk, store the ranked list as a table and return it."""
-    fitted = load_or_fit(spark, data_dir, output_dir=output_dir)
+    fitted = load_or_fit(spark, data_dir, params, output_dir)
     t = Inputs(spark, data_dir)
     active = split_features(spark, data_dir, output_dir).where(F.col("churned") == 0)
     scored = model.score_churn(fitted, model.model_input(active)).select("customer_id", "churn_probability")
     details = unique_customers(t.customers, "plan", "mrr")
     ranked = evaluation.rank_top(scored.join(details, on="customer_id", how="inner"), "churn_probability", k)
     ranked = ranked.select("rank", "customer_id", "plan", "mrr", "churn_probability")
-    path = table_path(spark, f"churn_risk_ranking_{source_tag(data_dir)}", output_dir)
-    ranked.write.mode("overwrite").parquet(path)
+    path = new_version(table_path(spark, f"churn_risk_ranking_{source_tag(data_dir)}", output_dir))
+    ranked.write.parquet(path)
     return spark.read.parquet(path).orderBy("rank")

@@ -37,5 +37,6 @@ def write_csv(df: DataFrame, path: str) -> int:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read a folder written by :func:`write_csv` with a declared schema. Values
+    can hold line breaks, so each part file is read by one task."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)

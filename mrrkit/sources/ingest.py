@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.months import month_start, month_text
 from mrrkit.operators.customers import unique_customers
-from mrrkit.functions.joins import broadcast_if_small
 
 
 def _broken_rules(rules: dict[str, Column]) -> Column:
@@ -28,7 +27,7 @@ def check_customers(c: DataFrame, plans: DataFrame) -> DataFrame:
     * ``unknown_plan``: the plan is not in the catalogue.
     * ``mrr_mismatch``: MRR differs from the plan's price x seats.
     """
-    catalogue = broadcast_if_small(plans.select("plan", F.col("price").alias("_price")))
+    catalogue = plans.select("plan", F.col("price").alias("_price"))
     customers = unique_customers(c).join(catalogue, on="plan", how="left")
     rules = {
         "churn_flag_mismatch": ((F.col("churned") == 1) & F.col("churn_date").isNull())

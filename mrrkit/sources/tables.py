@@ -10,6 +10,7 @@ filters, so readers return the whole declared schema and let the plan prune it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mrrkit.schemas import TABLE_SCHEMAS
@@ -25,7 +26,6 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-    "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -38,6 +38,13 @@ def read_path(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
+        # Free text can hold line breaks; such a file cannot be split.
+        if "industry" in schema.fieldNames():
+            return reader.options(**CSV_OPTIONS, multiLine="true").csv(path)
+        names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+        if "loaded_at" in schema.fieldNames() and "loaded_at" not in names:
+            rows = spark.read.schema(StructType([f for f in schema if f.name != "loaded_at"])).options(**CSV_OPTIONS).csv(path)
+            return rows.withColumn("loaded_at", F.lit(None).cast("timestamp")).select(*schema.fieldNames())
         return reader.options(**CSV_OPTIONS).csv(path)
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 

@@ -10,6 +10,7 @@ Both roots can be overridden per call by passing an explicit path.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +61,31 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def data_version(spark: SparkSession, path: str) -> str:
+    """Short tag that changes with the name, size or time of any file of a table."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listing = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = []
+    while listing.hasNext():
+        f = listing.next()
+        files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return source_tag(path, *sorted(files))
+
+
+def new_version(root: str) -> str:
+    """A folder below ``root`` that nothing else writes to."""
+    return _join(root, uuid.uuid4().hex)
+
+
+def finished_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """A completely written folder below ``root``, or None. Jobs that start
+    together may write several equal ones; none is ever replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+    done = (n for n in names if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_join(root, n, marker))))
+    return next((_join(root, n) for n in done), None)

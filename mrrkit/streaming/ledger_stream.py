@@ -1,31 +1,31 @@
 """Streaming the ledger: loads arrive as files; repeated loads and late rows
-are expected.
+are expected, in any order.
 
 * :func:`ledger_stream_dedup` keeps one copy of every ledger row in a table.
-  De-duplication is Spark's stateful ``dropDuplicates`` on all columns, with a
-  watermark on ``loaded_at`` (a repeated load carries its original's load time)
-  so old state can be dropped. The Parquet file sink and the checkpoint make
-  every micro-batch land exactly once across restarts.
-* :func:`mrr_summary_stream` keeps the monthly summary current. New distinct
-  rows update their own month, however late. Exact distinct customer counts
-  need the customer-months already seen, so each micro-batch writes its new
-  customer-months and its per-month increments, keyed by batch id, with dynamic
-  partition overwrite: a replayed batch overwrites its own output instead of
-  adding to it.
+  Each micro-batch is compared, on all columns, with the stored rows of the
+  months it touches, however old they are.
+* :func:`mrr_summary_stream` keeps the monthly summary current: each batch's new
+  rows add to the sums of their months, and customers not seen in a month before
+  add to its count.
+
+A batch writes to folders named by its id, so one that is replayed after a
+failure replaces its own output. The stream's checkpoint lies inside the target
+folder: another target starts from the first load again.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrkit.operators.revenue import mrr_summary
 from mrrkit.schemas import MRR_EVENTS
-from mrrkit.storage import checkpoint_path, is_directory, source_tag, table_path
-
-DEFAULT_WATERMARK = "30 days"
+from mrrkit.storage import is_directory, source_tag, table_path
 
 SUMMARY_SUMS = ("recurring_mrr", "new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "total_mrr")
 
@@ -42,161 +42,108 @@ def ledger_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def distinct_rows(stream: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Drop rows equal in every column to an earlier row of the stream."""
-    return stream.withWatermark("loaded_at", watermark).dropDuplicates(MRR_EVENTS.fieldNames())
-
-
-def run_dedup(
-    spark: SparkSession,
-    source_path: str,
-    sink_path: str,
-    checkpoint: str,
-    watermark: str = DEFAULT_WATERMARK,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Process every load available in ``source_path`` into ``sink_path`` and
-    stop. Rerunning resumes from ``checkpoint``: loads already processed are
-    neither lost nor repeated."""
-    stream = distinct_rows(ledger_source(spark, source_path, max_files_per_trigger), watermark)
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _same(columns: list[str]) -> Column:
+    return reduce(and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in columns))
+
+
+class LedgerTable:
+    """Distinct ledger rows stored by batch and month under ``path``."""
+
+    columns = MRR_EVENTS.fieldNames()
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.schema(MRR_EVENTS).parquet(f"{self.path}/batch_id={batch_id}").select(*self.columns)
+
+    def earlier(self, spark: SparkSession, batch_id: int, months: list[str | None]) -> DataFrame | None:
+        """Rows of ``months`` from batches before this one."""
+        if batch_id == 0 or not is_directory(spark, self.path):
+            return None
+        schema = spark.createDataFrame([], MRR_EVENTS).schema.add("batch_id", "long")
+        stored = spark.read.schema(schema).parquet(self.path).where(F.col("batch_id") < batch_id)
+        in_months = F.col("month").isin([m for m in months if m is not None]) | (F.col("month").isNull() & F.lit(None in months))
+        return stored.where(in_months).select(*self.columns)
+
+    def add(self, batch: DataFrame, batch_id: int) -> list[str | None]:
+        """Store the rows of ``batch`` that no earlier batch had; returns the
+        batch's months."""
+        spark = batch.sparkSession
+        batch = batch.persist()
+        months = [r.month for r in batch.select("month").distinct().collect()]
+        new, old = batch.distinct(), self.earlier(spark, batch_id, months)
+        if old is not None:
+            new = new.alias("new").join(old.alias("old"), _same(self.columns), "left_anti")
+        new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(
+            f"{self.path}/batch_id={batch_id}"
+        )
+        batch.unpersist()
+        return months
+
+
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def ledger_stream_dedup(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
-) -> DataFrame:
+def run_dedup(spark: SparkSession, source_path: str, sink_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every load available in ``source_path`` into ``sink_path``, stop
+    and return the stored rows. Rerunning resumes after the loads processed."""
+    table = LedgerTable(sink_path)
+    _run(ledger_source(spark, source_path, max_files_per_trigger), lambda b, i: table.add(b, i) and None, f"{sink_path}/_checkpoint")
+    if not is_directory(spark, f"{sink_path}/batch_id=0"):
+        return spark.createDataFrame([], MRR_EVENTS)
+    return spark.read.schema(MRR_EVENTS).parquet(sink_path).select(*table.columns)
+
+
+def ledger_stream_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream ``mrr_events`` of ``data_dir`` into a de-duplicated table and
     return the table's rows."""
     source = f"{data_dir.rstrip('/')}/mrr_events.parquet"
-    tag = source_tag(source)
-    sink = table_path(spark, f"mrr_events_dedup_{tag}", output_dir)
-    run_dedup(spark, source, sink, checkpoint_path(spark, f"mrr_events_dedup_{tag}"), watermark)
-    return spark.read.schema(MRR_EVENTS).parquet(sink)
+    return run_dedup(spark, source, table_path(spark, f"mrr_events_dedup_{source_tag(source)}", output_dir))
 
 
 class MonthlySummaryUpdater:
-    """``foreachBatch`` handler that folds a micro-batch of new distinct
-    ledger rows into the stored monthly summary."""
-
-    def __init__(self, pairs_path: str, increments_path: str, summary_path: str):
-        self.pairs_path = pairs_path
-        self.increments_path = increments_path
-        self.summary_path = summary_path
+    """``foreachBatch`` handler that folds a micro-batch of ledger rows into the
+    monthly summary kept under ``state_dir``."""
 
-    def _seen_pairs(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if not is_directory(spark, self.pairs_path):
-            return None
-        stored = spark.read.schema("customer_id string, month string, batch_id long").parquet(self.pairs_path)
-        return stored.where(F.col("batch_id") < batch_id).select("customer_id", "month")
+    def __init__(self, state_dir: str):
+        self.table = LedgerTable(f"{state_dir}/rows")
+        self.increments_path = f"{state_dir}/increments"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pairs = batch.select("month", "customer_id").distinct()
-        seen = self._seen_pairs(spark, batch_id)
-        if seen is not None:
-            pairs = pairs.join(seen, on=["customer_id", "month"], how="left_anti")
-        new_pairs = pairs.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            new_pairs.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "month")
-            .parquet(self.pairs_path)
-        )
-        stored_new = (
-            spark.read.schema("customer_id string, month string, batch_id long")
-            .parquet(self.pairs_path)
-            .where(F.col("batch_id") == batch_id)
-            .groupBy("month")
-            .agg(F.count(F.lit(1)).alias("active_customers"))
-        )
-        sums = mrr_summary(batch).drop("active_customers")
-        increments = (
-            sums.join(stored_new, on="month", how="full_outer")
-            .select(
-                "month",
-                *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in SUMMARY_SUMS],
-                F.coalesce(F.col("active_customers"), F.lit(0)).cast("long").alias("active_customers"),
-            )
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        months = self.table.add(batch, batch_id)
+        rows = self.table.rows(spark, batch_id) if months else batch.limit(0)
+        pairs, old = rows.select("month", "customer_id").distinct(), self.table.earlier(spark, batch_id, months)
+        if old is not None:
+            pairs = pairs.alias("new").join(old.alias("old"), _same(["month", "customer_id"]), "left_anti")
+        counts = pairs.groupBy("month").agg(F.count("customer_id").alias("active_customers"))
+        sums = mrr_summary(rows).drop("active_customers")
+        increments = sums.join(counts, on="month", how="full_outer").select(
+            "month", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in (*SUMMARY_SUMS, "active_customers")]
         )
-        (
-            increments.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.increments_path)
-        )
-        current_summary(spark, self.increments_path).write.mode("overwrite").parquet(self.summary_path)
+        increments.write.mode("overwrite").parquet(f"{self.increments_path}/batch_id={batch_id}")
 
 
 def current_summary(spark: SparkSession, increments_path: str) -> DataFrame:
     """The monthly summary: all stored increments summed per month."""
-    increments = spark.read.parquet(increments_path)
-    return (
-        increments.groupBy("month")
-        .agg(
-            *[F.sum(c).cast("long").alias(c) for c in SUMMARY_SUMS],
-            F.sum("active_customers").cast("long").alias("active_customers"),
-        )
-        .select(
-            "month",
-            "recurring_mrr",
-            "new_mrr",
-            "expansion_mrr",
-            "contraction_mrr",
-            "churned_mrr",
-            "total_mrr",
-            "active_customers",
-        )
-    )
-
-
-def run_summary(
-    spark: SparkSession,
-    source_path: str,
-    state_dir: str,
-    checkpoint: str,
-    watermark: str = DEFAULT_WATERMARK,
-    max_files_per_trigger: int | None = None,
-) -> str:
-    """Fold every available load into the summary kept under ``state_dir``
-    and stop; returns the folder of the summary table."""
-    updater = MonthlySummaryUpdater(
-        pairs_path=f"{state_dir}/customer_months",
-        increments_path=f"{state_dir}/increments",
-        summary_path=f"{state_dir}/summary",
-    )
-    stream = distinct_rows(ledger_source(spark, source_path, max_files_per_trigger), watermark)
-    query = (
-        stream.writeStream.foreachBatch(updater)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return updater.summary_path
+    columns = (*SUMMARY_SUMS, "active_customers")
+    return spark.read.parquet(increments_path).groupBy("month").agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+
+
+def run_summary(spark: SparkSession, source_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fold every available load into the summary kept under ``state_dir``,
+    stop and return the summary."""
+    updater = MonthlySummaryUpdater(state_dir)
+    _run(ledger_source(spark, source_path, max_files_per_trigger), updater, f"{state_dir}/_checkpoint")
+    return current_summary(spark, updater.increments_path)
 
 
-def mrr_summary_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    watermark: str = DEFAULT_WATERMARK,
-) -> DataFrame:
+def mrr_summary_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream ``mrr_events`` of ``data_dir`` into the monthly summary and
     return the summary as it stands when the available loads are processed."""
     source = f"{data_dir.rstrip('/')}/mrr_events.parquet"
-    tag = source_tag(source)
-    state_dir = table_path(spark, f"mrr_summary_stream_{tag}", output_dir)
-    run_summary(spark, source, state_dir, checkpoint_path(spark, f"mrr_summary_stream_{tag}"), watermark)
-    return current_summary(spark, f"{state_dir}/increments").orderBy("month")
+    state_dir = table_path(spark, f"mrr_summary_stream_{source_tag(source)}", output_dir)
+    return run_summary(spark, source, state_dir).orderBy("month")

@@ -6,6 +6,7 @@ everything else is the default configuration."""
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +82,33 @@ def test_small_fit_scores_and_importances(spark, data_dir, scratch):
     top = model.top_features(model.feature_importances(spark, fitted)).collect()
     assert [r.importance for r in top] == sorted(r.importance for r in top)
     assert any(r.is_top for r in top)
+
+
+def test_split_does_not_shuffle_rows_by_class(spark, data_dir):
+    customers = unique_customers(Inputs(spark, data_dir).customers, "churned", "mrr")
+    plan = model.stratified_split(customers)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+
+
+def test_jobs_follow_the_customer_table(spark, data_dir, scratch):
+    folder, out = scratch / "growing", str(scratch / "growing-out")
+    customers = Inputs(spark, data_dir).customers.distinct()
+    tiny = model.GbtParams(trees=2)
+    for n in (150, 300):
+        customers.orderBy("customer_id").limit(n).coalesce(1).write.mode("overwrite").parquet(str(folder / "customers.parquet"))
+        with ThreadPoolExecutor(3) as pool:  # jobs that start together
+            started = [pool.submit(lambda: jobs.split_features(spark, str(folder), out).count()) for _ in range(3)]
+            assert [f.result() for f in started] == [n] * 3
+        run = jobs.churn_model_run(spark, str(folder), out, tiny).collect()[0]
+        assert run.train_rows + run.test_rows == n
+        active = customers.orderBy("customer_id").limit(n).where("churned = 0").count()
+        assert jobs.model_risk_ranking(spark, str(folder), 1000, out, tiny).count() == active
+
+
+def test_registered_jobs_with_a_small_fit(spark, data_dir):
+    tiny = model.GbtParams(trees=2)
+    described = jobs.fit_churn_model(spark, data_dir, tiny).collect()[0]
+    scored = jobs.score_churn(spark, data_dir, tiny)
+    customers = Inputs(spark, data_dir).customers.select("customer_id").distinct().count()
+    assert scored.count() + described.train_rows == customers and described.trees == 2
+    assert jobs.top_features(spark, data_dir, tiny).count() == jobs.feature_importances(spark, data_dir, tiny).count()

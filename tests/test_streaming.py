@@ -32,37 +32,35 @@ def loads(spark):
     return events, [first, second], [third, second.where(F.col("month") >= "2023-10")]
 
 
-def test_dedup_stream_survives_restarts(spark, scratch):
+def distinct(df):
+    return Counter(map(tuple, df.distinct().collect()))
+
+
+def test_dedup_stream_keeps_every_row_in_any_order(spark, scratch):
     events, early, late = loads(spark)
-    landing = scratch / "landing-dedup"
-    sink, checkpoint = str(scratch / "dedup-sink"), str(scratch / "dedup-checkpoint")
-    for i, df in enumerate(early):
+    landing, sink = scratch / "landing-dedup", str(scratch / "dedup-sink")
+    # Newest first, one load with repeated rows, and restarts between loads.
+    for i, df in enumerate([*late, *early]):
         land(df, scratch, landing, f"load-{i}")
-    ledger_stream.run_dedup(spark, str(landing), sink, checkpoint, max_files_per_trigger=1)
-    for i, df in enumerate(late):
-        land(df, scratch, landing, f"load-{i + 2}")
-    ledger_stream.run_dedup(spark, str(landing), sink, checkpoint, max_files_per_trigger=1)
-    ledger_stream.run_dedup(spark, str(landing), sink, checkpoint)
-    stored = spark.read.parquet(sink)
-    assert Counter(map(tuple, stored.select(*events.columns).collect())) == Counter(
-        map(tuple, events.distinct().collect())
-    )
+        stored = ledger_stream.run_dedup(spark, str(landing), sink, max_files_per_trigger=1)
+    stored = ledger_stream.run_dedup(spark, str(landing), sink)
+    assert Counter(map(tuple, stored.select(*events.columns).collect())) == distinct(events)
+
+
+def test_each_target_gets_all_rows(spark, scratch):
+    for target in ("one", "two"):
+        stored = ledger_stream.ledger_stream_dedup(spark, table_dir("sf0.001"), str(scratch / f"dedup-{target}"))
+        assert stored.count() == Inputs(spark, table_dir("sf0.001")).mrr_events.distinct().count()
 
 
 def test_summary_stream_updates_late_months_once(spark, scratch):
     events, early, late = loads(spark)
-    landing = scratch / "landing-summary"
-    state, checkpoint = str(scratch / "summary-state"), str(scratch / "summary-checkpoint")
-    for i, df in enumerate(early):
+    landing, state = scratch / "landing-summary", str(scratch / "summary-state")
+    for i, df in enumerate([*late, *early]):
         land(df, scratch, landing, f"load-{i}")
-    ledger_stream.run_summary(spark, str(landing), state, checkpoint, max_files_per_trigger=1)
-    for i, df in enumerate(late):
-        land(df, scratch, landing, f"load-{i + 2}")
-    ledger_stream.run_summary(spark, str(landing), state, checkpoint, max_files_per_trigger=1)
-    ledger_stream.run_summary(spark, str(landing), state, checkpoint)
-    got = ledger_stream.current_summary(spark, f"{state}/increments")
+        if i % 2:
+            ledger_stream.run_summary(spark, str(landing), state, max_files_per_trigger=1)
+    got = ledger_stream.run_summary(spark, str(landing), state)
     expected = revenue.mrr_summary(events)
-    assert got.columns == expected.columns
-    assert_same_rows(got.collect(), expected.collect(), got.columns)
-    stored = spark.read.parquet(f"{state}/summary")
-    assert_same_rows(stored.collect(), expected.collect(), got.columns)
+    assert set(got.columns) == set(expected.columns)
+    assert_same_rows(got.select(*expected.columns).collect(), expected.collect(), expected.columns)
