@@ -2,7 +2,7 @@
 
 The built ledger is stored as Parquet partitioned by ``month``, so monthly
 queries prune to the months they read and a single month can be rebuilt and
-replaced on its own (dynamic partition overwrite).
+replaced on its own.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def ledger_build(
     t = Inputs(spark, data_dir)
     built = ledger.build_mrr_events(t.customers, t.plans, as_of, t.seat_changes)
     path = ledger_location(spark, data_dir, output_dir)
-    built.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
+    # One month's rows meet in few tasks, large months in several.
+    built.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
     return read_built_ledger(spark, path)
 
 
@@ -64,7 +65,8 @@ def ledger_month_refresh(
     t = Inputs(spark, data_dir)
     rows = ledger.build_ledger_month(t.customers, t.plans, month, as_of, t.seat_changes)
     path = ledger_location(spark, data_dir, output_dir)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    # The month's own folder, so that a month without rows ends up empty.
+    rows.drop("month").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/month={month}")
     return read_built_ledger(spark, path).where(F.col("month") == month)
 
 

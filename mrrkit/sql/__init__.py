@@ -19,6 +19,10 @@ METRIC_VIEWS = (
 )
 
 
+# For views whose rows have no SQL here but are one for each customer.
+ONE_ROW_PER_CUSTOMER = "SELECT DISTINCT customer_id FROM customers"
+
+
 def result_sql() -> dict[str, str]:
     """Query name to SQL text, for every ``.sql`` file in this package, plus
     ``metric_views``: the row count of each view's query."""
@@ -27,6 +31,6 @@ def result_sql() -> dict[str, str]:
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
     out["metric_views"] = "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS view_name, count(*) AS row_count FROM (\n{out[name]}\n)" for name in METRIC_VIEWS
+        f"SELECT '{name}' AS view_name, count(*) AS row_count FROM (\n{out.get(name, ONE_ROW_PER_CUSTOMER)}\n)" for name in METRIC_VIEWS
     )
     return dict(sorted(out.items()))

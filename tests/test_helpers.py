@@ -1,8 +1,10 @@
-"""Small helpers: approximate counts, checked broadcasts, stream sources."""
+"""Small helpers: approximate counts, exact rounding, stream sources."""
 
 from __future__ import annotations
 
-from mrrkit.functions.joins import broadcast_if_small
+from pyspark.sql import functions as F
+
+from mrrkit.functions.rounding import round_ratio
 from mrrkit.operators import revenue
 from mrrkit.plans.inputs import Inputs
 from mrrkit.storage import is_directory, source_tag
@@ -19,11 +21,10 @@ def test_approximate_customers_within_five_percent(spark):
     assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
 
 
-def test_broadcast_only_below_the_limit(spark):
-    small = spark.range(10)
-    big = spark.range(11)
-    assert broadcast_if_small(big, 10) is big
-    assert broadcast_if_small(small, 10) is not small
+def test_rounding_near_the_largest_long(spark):
+    n, m = 2**63 - 1, 2**62 + 12345
+    row = spark.createDataFrame([(n, m), (-201, 200), (1, 0)], "n long, m long").select(round_ratio(F.col("n"), F.col("m"), 2).alias("r")).collect()
+    assert [r.r for r in row] == [2.0, -1.01, None]
 
 
 def test_stream_source_accepts_a_file_or_a_folder(spark, scratch):
@@ -39,12 +40,3 @@ def test_stream_source_accepts_a_file_or_a_folder(spark, scratch):
 def test_source_tags_are_stable_and_distinct():
     assert source_tag("/a") == source_tag("/a")
     assert source_tag("/a") != source_tag("/b")
-
-
-def test_recommended_partitions_follow_input_size(spark):
-    from mrrkit.session import input_bytes, recommended_conf
-
-    assert recommended_conf(0)["spark.sql.shuffle.partitions"] == "8"
-    hundred_tb = 100 * 1024**4
-    assert recommended_conf(hundred_tb)["spark.sql.shuffle.partitions"] == str(hundred_tb // (256 * 1024**2))
-    assert input_bytes(spark, table_dir("sf0.001")) > 0

@@ -15,6 +15,7 @@ from mrrkit.plans.inputs import Inputs
 from mrrkit.schemas import CUSTOMERS, MRR_EVENTS
 from mrrkit.sources import ingest
 from mrrkit.sources.csv_io import read_csv, write_csv
+from mrrkit.sources.tables import read_mrr_events
 
 from tests.conftest import table_dir
 
@@ -107,6 +108,27 @@ def test_ledger_build_and_month_refresh_are_idempotent(spark, scratch):
     assert december == again == Counter(r for r in before.elements() if r[1] == "2024-12")
 
 
+def test_refresh_empties_a_month_without_rows(spark, scratch):
+    data_dir, out = str(scratch / "no-churn"), str(scratch / "ledger-emptied")
+    t = Inputs(spark, table_dir("sf0.001"))
+    t.customers.where("churned = 0").write.parquet(f"{data_dir}/customers.parquet")
+    t.plans.write.parquet(f"{data_dir}/plans.parquet")
+    t.seat_changes.write.parquet(f"{data_dir}/seat_changes.parquet")
+    before = ledger.ledger_build(spark, data_dir, out).where("month <> '2024-12'").count()
+    # As of a day before the month, nobody is billed in it.
+    assert ledger.ledger_month_refresh(spark, data_dir, "2024-12", out, dt.date(2024, 11, 30)).count() == 0
+    stored = ledger.read_built_ledger(spark, ledger.ledger_location(spark, data_dir, out))
+    assert stored.count() == before
+
+
+def test_ledger_csv_without_load_times(spark, scratch):
+    events = Inputs(spark, table_dir("sf0.001")).mrr_events.drop("loaded_at")
+    write_csv(events, str(scratch / "six-columns" / "mrr_events.csv"))
+    back = read_mrr_events(spark, str(scratch / "six-columns"), "csv")
+    assert back.columns == MRR_EVENTS.fieldNames() and back.where("loaded_at is not null").count() == 0
+    assert Counter(map(tuple, back.drop("loaded_at").collect())) == Counter(map(tuple, events.collect()))
+
+
 def test_views_answer_sql(spark):
     t = Inputs(spark, table_dir("sf0.001"))
     counts = {r.view_name: r.row_count for r in views.metric_views(spark, table_dir("sf0.001")).collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mrrkit.schemas import BUILT_LEDGER
+from mrrkit.schemas import MRR_EVENTS
 from mrrkit.operators import cohorts, customers, evaluation, ledger, revenue, segments, summary
 from tests import worked_data as W
 
@@ -28,6 +29,30 @@ def test_segments(snapshot):
     assert got == W.expected_segments()
 
 
+def test_segment_totals(snapshot):
+    rows = lambda df: {tuple(r) for r in df.collect()}
+    assert rows(segments.segment_distribution(snapshot)) == {
+        ("Early Churn", 2, 22.2), ("Loyal", 2, 22.2), ("Active", 1, 11.1), ("At Risk", 1, 11.1),
+        ("Champion", 1, 11.1), ("Lost", 1, 11.1), ("New", 1, 11.1),
+    }
+    assert rows(segments.segment_mrr(snapshot)) == {
+        ("Loyal", 2147, 2.147), ("Champion", 399, 0.399), ("New", 298, 0.298), ("Active", 49, 0.049), ("At Risk", 49, 0.049)
+    }
+    assert rows(segments.segment_by_plan(snapshot).where("segment in ('Loyal', 'Early Churn')")) == {
+        ("Loyal", "Enterprise", 1, 1998, 1998), ("Loyal", "Growth", 1, 149, 149),
+        ("Early Churn", "Starter", 1, 49, 0), ("Early Churn", "Business", 1, 798, 0),
+    }
+
+
+def test_revenue_ratios_cover_the_ledgers_own_months(spark):
+    rows = [("A", "2024-12", 100), ("B", "2024-12", 50), ("A", "2025-01", 80), ("C", "2025-01", 30)]
+    ledger_rows = spark.createDataFrame([(c, m, "Starter", None, v, "recurring", None) for c, m, v in rows], MRR_EVENTS)
+    retention = {r.month: tuple(r)[1:] for r in revenue.gross_revenue_retention(ledger_rows).collect()}
+    assert retention == {"2024-12": (0, 0, None), "2025-01": (150, 80, 53.3)}
+    quick = {r.month: tuple(r)[1:] for r in revenue.quick_ratio(ledger_rows).collect()}
+    assert quick == {"2024-12": (150, 0, None), "2025-01": (30, 70, 30 / 70)}
+
+
 def test_built_ledger(built):
     assert built.count() == 60
     c3 = built.where("customer_id = 'CUST0003'").collect()
