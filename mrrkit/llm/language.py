@@ -27,6 +27,7 @@ HIDDEN = 6
 # Labelled texts per language used for training, and characters of each.
 SAMPLE_TEXTS = 600
 SAMPLE_CHARS = 512
+DRAWN_PER_TEXT = 4
 
 STEPS = 250
 BATCH = 192
@@ -171,8 +172,14 @@ def label_languages(df: DataFrame, labelled: DataFrame, text: str = "text") -> D
     """
     begin = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "text")
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Thins out common languages where they are read: some DRAWN_PER_TEXT rows
+    # for each place in the sample go on, however many there are.
+    totals = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("total"))
+    part = F.shiftrightunsigned(F.xxhash64("id", F.lit(2)), 11) / F.lit(2.0**53)
     sample = (
-        labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        usable.join(F.broadcast(totals), "lang")  # one row a language, fewer than the sample
+        .filter(part * F.col("total") < SAMPLE_TEXTS * DRAWN_PER_TEXT)
         .select("id", "lang", F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
         .withColumn("place", F.row_number().over(order))
         .filter(F.col("place") <= SAMPLE_TEXTS)
