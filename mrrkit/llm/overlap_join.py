@@ -162,18 +162,24 @@ def _sets(df: DataFrame, length: int, similarity: float, whole: bool) -> DataFra
     return rows.mapInArrow(work, schema.add("data", BinaryType() if whole else ArrayType(LongType())))
 
 
-def _block_links(suspects: DataFrame, similarity: float) -> DataFrame:
-    """``(a, b)``: links between the sets of each group. A large group is
-    compared block by block, blocks of very different sizes not at all."""
-    ranked = suspects.withColumn(
+def _block_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """``members(node, component, n_shingles, at)`` with the pairs of blocks ``(one,
+    two)`` that each is compared in. A large component is compared block by
+    block, blocks of very different sizes not at all."""
+    ranked = members.withColumn(
         "block", F.floor((F.row_number().over(Window.partitionBy("component").orderBy("n_shingles", "node")) - 1) / BLOCK_SETS).cast("int")
     )
-    ranked = stored(ranked, "suspect-sets")
+    ranked = stored(ranked, "suspect-blocks")
     spans = ranked.groupBy("component", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     a, b = spans.alias("a"), spans.alias("b")
     meet = F.expr(f"a.component = b.component and a.block <= b.block and b.low * {similarity} <= a.high")
     pairs = a.join(b, meet).selectExpr("a.component", "a.block as one", "b.block as two")
     sides = pairs.selectExpr("component", "one", "two", "one as block").union(pairs.filter("one <> two").selectExpr("component", "one", "two", "two as block"))
+    return ranked.join(sides, ["component", "block"])
+
+
+def _block_links(suspects: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: links between the sets of each pair of blocks."""
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending")])
@@ -184,7 +190,7 @@ def _block_links(suspects: DataFrame, similarity: float) -> DataFrame:
         one, two = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": nodes[one], "b": nodes[two]})
 
-    return ranked.join(sides, ["component", "block"]).groupBy("component", "one", "two").applyInArrow(search, "a long, b long")
+    return suspects.groupBy("component", "one", "two").applyInArrow(search, "a long, b long")
 
 
 def overlap_components(df: DataFrame, length: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,10 +207,14 @@ def overlap_components(df: DataFrame, length: int, similarity: float, key: str =
     agree = keys.withColumn("first", first).filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     groups = stored(connected_components(stored(agree, "suspect-pairs")), "suspect-groups")
 
-    # The texts of suspects are read again, one for each distinct set.
-    named = sets.join(groups, "node").groupBy("node").agg(F.min("doc").alias("doc")).select("doc").distinct()
-    texts = docs.join(named.withColumnRenamed("doc", "suspect"), F.expr("doc <=> suspect"), "left_semi")
-    suspects = _sets(texts, length, similarity, whole=True).dropDuplicates(["node"]).join(groups, "node").drop("doc", "text_hash")
+    # Who is compared with whom is settled on numbers alone. Then the texts of
+    # suspects are read again, one for each distinct set, and move once.
+    row_key = F.xxhash64("doc", "text_hash").alias("at")
+    members = sets.select("node", "n_shingles", row_key).join(groups, "node").groupBy("node", "component", "n_shingles").agg(F.min("at").alias("at"))
+    compared = stored(_block_pairs(members, similarity), "block-pairs")
+    texts = docs.withColumn("text_hash", F.xxhash64("text")).select("doc", "text", row_key)
+    texts = texts.join(compared.select("at").distinct(), "at", "left_semi").dropDuplicates(["at"])
+    suspects = _sets(texts, length, similarity, whole=True).select("node", "data").join(compared, "node")
     links = stored(_block_links(suspects, similarity), "links")
 
     parts = stored(connected_components(links), "linked-sets")
