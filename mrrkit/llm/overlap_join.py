@@ -4,8 +4,10 @@ Two texts link when their sets of shingles have a Jaccard similarity of at least
 a threshold. The join finds every link in three steps:
 
 1. Equal sets become one node. The range of hash values is cut into so many
-   parts that similar sets must agree on whole parts; sets that do are suspects.
-   The number of parts follows from the threshold, so no link is missed.
+   parts that similar sets must agree on several whole parts. Each set leaves out
+   its commonest parts, one fewer than that, and is a suspect if it shares one
+   of the rest. The numbers follow from the threshold, so no link is missed,
+   while a passage that many texts quote makes few suspects.
 2. Suspects that hang together are compared by a T-occurrence search: of the
    inverted lists of a set's shingles, the short ones are merged and counted, and
    the long ones are only probed for the candidates left (DivideSkip).
@@ -26,17 +28,22 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from mrrkit.llm.common import connected_components, read_parquet_table, slices, stored
 from mrrkit.llm.repetition import split_words
 
-# Sets that a task compares with each other at once.
-BLOCK_SETS = 1500
+# Shingles that a task compares with as many others at once; each set counts for
+# some more, so that a block of short texts is bounded as well.
+BLOCK_SHINGLES = 2 << 20
+SET_WEIGHT = 500
 
 # Sizes within one class differ by at most this factor.
 CLASS_RATIO = 1.5
 
+# One in so many parts, and two more, can be left out by a set.
+SPARE_SHARE = 6
+
 # Weight of merging against probing when lists are divided into short and long.
 PROBE_WEIGHT = 0.05
 
@@ -70,34 +77,38 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
             yield np.unique(out)
 
 
-def part_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
-    """Keys of which two sets share at least one if they are similar enough.
+def part_keys(shingles: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a set's parts, the size class that each is for, and how many of
+    that class's keys the set may leave out, the commonest first. Two sets that
+    are similar enough then still share a key.
 
-    Sizes fall into classes. Two sets that link differ in at most ``far``
-    shingles, the most for the smaller one's class; with more parts than that,
-    some part is equal in both. Empty parts say nothing, so there are ``spare``
-    more parts, and a set with more empty parts than that has one key for them.
+    Two sets that link differ in at most ``far`` shingles, the most for the
+    smaller one's class. Of ``far + 1 + spare`` parts they agree on more than
+    ``spare``, so each can do without its ``spare`` commonest ones. Empty parts
+    are the commonest of all; a set with too many has one key for them.
     """
-    size, out = len(shingles), []
-    if not size:
-        return np.empty(0, np.int64)
-    own = int(math.log(size, CLASS_RATIO) + 1e-9)
+    size = len(shingles)
+    keys, classes, spares = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    own = int(math.log(size, CLASS_RATIO) + 1e-9) if size else -1
     for group in range(own, -1, -1):
         top = math.ceil(CLASS_RATIO ** (group + 1))
         # The smaller set of a pair has fewer than ``top`` shingles.
         if group < own and size * similarity > top:
             break
         far = int((1 - similarity) / similarity * top + 1e-9)
-        spare = far // 50 + 2
+        spare = far // SPARE_SHARE + 2
         parts = far + 1 + spare
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        empty = parts - len(first)
         with np.errstate(over="ignore"):
-            sums = np.add.reduceat(_mix(shingles), first)
-            out.append(_mix(sums + part[first] * ODD + np.uint64(group + 1)))
-            if parts - len(first) > spare:
-                out.append(_mix(np.array([group + 1], np.uint64) * ODD))
-    return np.concatenate(out).view(np.int64)
+            found = _mix(np.add.reduceat(_mix(shingles), first) + part[first] * ODD + np.uint64(group + 1))
+            if empty > spare:
+                found = np.append(found, _mix(np.array([group + 1], np.uint64) * ODD))
+        keys.append(found)
+        classes.append(np.full(len(found), group))
+        spares.append(np.full(len(found), max(0, spare - empty)))
+    return np.concatenate(keys).view(np.int64), np.concatenate(classes), np.concatenate(spares)
 
 
 def find_links(sets: list[np.ndarray], similarity: float, split: int | None = None) -> list[tuple[int, int]]:
@@ -143,51 +154,67 @@ def find_links(sets: list[np.ndarray], similarity: float, split: int | None = No
     return links
 
 
-def _sets(df: DataFrame, length: int, similarity: float, whole: bool) -> DataFrame:
-    """``doc``, ``text_hash``, ``n_shingles``, ``node`` (hash of the set) and the set's keys, or
-    the set itself if ``whole``."""
+def _sets(df: DataFrame, length: int, similarity: float) -> DataFrame:
+    """``doc``, ``text_hash``, ``n_shingles``, ``node`` (hash of the set) and what
+    ``part_keys`` tells of the set."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 4 << 20):
-            found = list(shingle_sets(part["text"], length))
+        for piece in slices(batches, "text", 4 << 20):
+            found = list(shingle_sets(piece["text"], length))
             with np.errstate(over="ignore"):
                 nodes = [int(_mix(np.add.reduce(_mix(s + ODD), keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in found]
-            data = pa.array([s.tobytes() for s in found], pa.binary()) if whole else pa.array([part_keys(s, similarity) for s in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [part["doc"], part["text_hash"], pa.array([len(s) for s in found], pa.int64()), pa.array(nodes, pa.int64()), data], ["doc", "text_hash", "n_shingles", "node", "data"]
-            )
+            keys = [part_keys(s, similarity) for s in found]
+            columns = [pa.array([len(s) for s in found], pa.int64()), pa.array(nodes, pa.int64())]
+            columns += [pa.array([k[i] for k in keys], pa.list_(pa.int64())) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([piece["doc"], piece["text_hash"], *columns], schema.names)
 
     rows = df.select("doc", F.xxhash64("text").alias("text_hash"), "text")
     schema = rows.select("doc", "text_hash").schema.add("n_shingles", "long").add("node", "long")
-    return rows.mapInArrow(work, schema.add("data", BinaryType() if whole else ArrayType(LongType())))
+    for name in ("part", "size_class", "spare"):
+        schema = schema.add(name, ArrayType(LongType()))
+    return rows.mapInArrow(work, schema)
+
+
+def _suspect_pairs(sets: DataFrame) -> DataFrame:
+    """``(a, b)``: pairs that join all sets that share a part which neither leaves out."""
+    distinct = sets.filter("node is not null").dropDuplicates(["node"])
+    keys = distinct.select("node", F.explode(F.arrays_zip("part", "size_class", "spare")).alias("key")).select("node", "key.*")
+    shared = keys.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("part"))).filter("holders > 1")
+    commonest = Window.partitionBy("node", "size_class").orderBy(F.desc("holders"), "part")
+    used = stored(shared.withColumn("turn", F.row_number().over(commonest)).filter("turn > spare").select("part", "node"), "shared-parts")
+    first = used.groupBy("part").agg(F.min("node").alias("a"))
+    return used.join(first, "part").filter("a <> node").select("a", F.col("node").alias("b")).distinct()
 
 
 def _block_pairs(members: DataFrame, similarity: float) -> DataFrame:
     """``members(node, component, n_shingles, at)`` with the pairs of blocks ``(one,
-    two)`` that each is compared in. A large component is compared block by
-    block, blocks of very different sizes not at all."""
-    ranked = members.withColumn(
-        "block", F.floor((F.row_number().over(Window.partitionBy("component").orderBy("n_shingles", "node")) - 1) / BLOCK_SETS).cast("int")
+    two)`` that each is compared in. A large component is cut by size and then by
+    hash; blocks of very different sizes are not compared."""
+    weight = F.sum(F.col("n_shingles") + SET_WEIGHT)
+    sized = members.join(members.groupBy("component").agg(weight.alias("weight")), "component").withColumn(
+        "size_class", F.when(F.col("weight") <= BLOCK_SHINGLES, 0).otherwise(F.floor(F.log(CLASS_RATIO, "n_shingles")) + 1)
     )
-    ranked = stored(ranked, "suspect-blocks")
-    spans = ranked.groupBy("component", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    cuts = sized.groupBy("component", "size_class").agg(F.ceil(weight / BLOCK_SHINGLES).alias("cuts"))
+    block = F.shiftleft(F.col("size_class").cast("long"), 32) + F.pmod(F.xxhash64("node"), "cuts")
+    blocks = stored(sized.join(cuts, ["component", "size_class"]).select(*members.columns, block.alias("block")), "suspect-blocks")
+
+    spans = blocks.groupBy("component", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     a, b = spans.alias("a"), spans.alias("b")
     meet = F.expr(f"a.component = b.component and a.block <= b.block and b.low * {similarity} <= a.high")
     pairs = a.join(b, meet).selectExpr("a.component", "a.block as one", "b.block as two")
     sides = pairs.selectExpr("component", "one", "two", "one as block").union(pairs.filter("one <> two").selectExpr("component", "one", "two", "two as block"))
-    return ranked.join(sides, ["component", "block"])
+    return blocks.join(sides, ["component", "block"])
 
 
-def _block_links(suspects: DataFrame, similarity: float) -> DataFrame:
-    """``(a, b)``: links between the sets of each pair of blocks."""
+def _block_links(suspects: DataFrame, length: int, similarity: float) -> DataFrame:
+    """``(a, b)``: links between the texts of each pair of blocks."""
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending")])
-        blocks = table["block"].to_numpy()
+        blocks, nodes = table["block"].to_numpy(), table["node"].to_numpy()
         split = int(np.searchsorted(blocks, blocks[-1])) if blocks[0] != blocks[-1] else None
-        nodes = table["node"].to_numpy()
-        links = find_links([np.frombuffer(s, np.uint64) for s in table["data"].to_pylist()], similarity, split)
-        one, two = np.array(links, np.int64).reshape(-1, 2).T
+        sets = [s for piece in slices(table.to_batches(), "text", 4 << 20) for s in shingle_sets(piece["text"], length)]
+        one, two = np.array(find_links(sets, similarity, split), np.int64).reshape(-1, 2).T
         return pa.table({"a": nodes[one], "b": nodes[two]})
 
     return suspects.groupBy("component", "one", "two").applyInArrow(search, "a long, b long")
@@ -201,21 +228,18 @@ def overlap_components(df: DataFrame, length: int, similarity: float, key: str =
     one number for each component. Rows with equal texts link whatever their
     keys; a null key names a component only if there is no other."""
     docs = df.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    sets = stored(_sets(docs, length, similarity, whole=False), "shingle-keys")
-    keys = sets.filter("node is not null").dropDuplicates(["node"]).select("node", F.explode("data").alias("part"))
-    first = F.min("node").over(Window.partitionBy("part"))
-    agree = keys.withColumn("first", first).filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    groups = stored(connected_components(stored(agree, "suspect-pairs")), "suspect-groups")
+    sets = stored(_sets(docs, length, similarity), "shingle-keys")
+    groups = stored(connected_components(stored(_suspect_pairs(sets), "suspect-pairs")), "suspect-groups")
 
     # Who is compared with whom is settled on numbers alone. Then the texts of
-    # suspects are read again, one for each distinct set, and move once.
+    # suspects are read again, one for each distinct set.
     row_key = F.xxhash64("doc", "text_hash").alias("at")
     members = sets.select("node", "n_shingles", row_key).join(groups, "node").groupBy("node", "component", "n_shingles").agg(F.min("at").alias("at"))
     compared = stored(_block_pairs(members, similarity), "block-pairs")
     texts = docs.withColumn("text_hash", F.xxhash64("text")).select("doc", "text", row_key)
     texts = texts.join(compared.select("at").distinct(), "at", "left_semi").dropDuplicates(["at"])
-    suspects = _sets(texts, length, similarity, whole=True).select("node", "data").join(compared, "node")
-    links = stored(_block_links(suspects, similarity), "links")
+    suspects = texts.select("at", "text").join(compared, "at").select("component", "one", "two", "block", "node", "text")
+    links = stored(_block_links(suspects, length, similarity), "links")
 
     parts = stored(connected_components(links), "linked-sets")
     member = sets.select("doc", "text_hash", "n_shingles", "node").join(parts, "node", "left").withColumn("set", F.coalesce("component", "node"))

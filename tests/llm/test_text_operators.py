@@ -108,7 +108,7 @@ def test_lines_on_many_sites_go(spark):
 
 
 def test_overlap_components_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(overlap_join, "BLOCK_SETS", 7)
+    monkeypatch.setattr(overlap_join, "BLOCK_SHINGLES", 4000)
     rng = random.Random(2)
     texts = list(ODD_TEXTS)
     for size in (4, 12, 25, 60, 300):
