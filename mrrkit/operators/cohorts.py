@@ -152,3 +152,23 @@ def cohort_revenue_retention(c: DataFrame, e: DataFrame, horizon: int = HORIZON_
         "customers",
         round_ratio(F.col("mrr") * 100, month0, 1).alias("retention_pct"),
     ).orderBy("cohort_month", "age")
+
+
+def churn_hazard_by_tenure(c: DataFrame) -> DataFrame:
+    """Per plan and tenure: customers who reached it, those who left at it, their
+    share (``hazard``) and the Kaplan-Meier share of customers who outlast it.
+
+    An active customer counts up to their own tenure and is then no longer at
+    risk, so recent signups do not pass for losses as in :func:`cohort_survival`.
+    Negative tenures are left out. The windows see one row per plan and tenure."""
+    counts = (
+        unique_customers(c, "plan", "tenure_months", "churned")
+        .where(F.col("tenure_months") >= 0)
+        .groupBy("plan", "tenure_months")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("churned") == 1).alias("churned_customers"))
+    )
+    by_tenure = Window.partitionBy("plan").orderBy("tenure_months")
+    at_risk = F.sum("customers").over(by_tenure.rowsBetween(0, Window.unboundedFollowing))
+    hazard = counts.withColumn("at_risk", at_risk).withColumn("hazard", F.col("churned_customers") / F.col("at_risk"))
+    survival = F.product(1 - F.col("hazard")).over(by_tenure.rowsBetween(Window.unboundedPreceding, 0))
+    return hazard.select("plan", "tenure_months", "at_risk", "churned_customers", "hazard", survival.alias("survival"))

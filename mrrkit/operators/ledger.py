@@ -25,7 +25,7 @@ from mrrkit.functions.months import month_text, shift_month
 from mrrkit.operators.customers import SNAPSHOT_DATE, unique_customers, with_plan_price
 
 
-def _run_bounds(as_of: dt.date) -> tuple[Column, Column]:
+def run_bounds(as_of: dt.date) -> tuple[Column, Column]:
     """First and last month (as first-of-month dates) of each customer's run."""
     start = F.trunc(F.col("signup_date"), "MM")
     end = F.trunc(F.coalesce(F.col("churn_date"), F.lit(as_of)), "MM")
@@ -36,7 +36,7 @@ def month_spine(c: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """One row per customer and calendar month subscribed, signup month to churn
     month (or the ``as_of`` month), both inclusive. A start after the end gives
     no rows."""
-    start, end = _run_bounds(as_of)
+    start, end = run_bounds(as_of)
     runs = unique_customers(c, "signup_date", "churn_date").select("customer_id", start.alias("_start"), end.alias("_end"))
     months = runs.where(F.col("_start") <= F.col("_end")).select(
         "customer_id", F.explode(F.sequence("_start", "_end", F.expr("interval 1 month"))).alias("_month_dt")
@@ -55,10 +55,20 @@ def seat_offsets_by_customer(seat_changes: DataFrame) -> DataFrame:
     )
 
 
-def _month_mrr(month: Column) -> Column:
+def month_mrr(month: Column, price: str = "price") -> Column:
     offset = F.coalesce(F.try_element_at(F.col("_offsets"), month), F.lit(0))
     seats = F.greatest(F.lit(1), F.col("seats") + offset)
-    return (F.col("price") * seats).cast("long")
+    return (F.col(price) * seats).cast("long")
+
+
+def movement_type(mrr: Column, previous_mrr: Column, is_first: Column, is_churn_month: Column) -> Column:
+    return (
+        F.when(is_churn_month, "churned")
+        .when(is_first, "new")
+        .when(mrr > previous_mrr, "expansion")
+        .when(mrr < previous_mrr, "contraction")
+        .otherwise("recurring")
+    )
 
 
 def _ledger_rows(
@@ -68,7 +78,7 @@ def _ledger_rows(
     as_of: dt.date,
     only_month: str | None = None,
 ) -> DataFrame:
-    start, end = _run_bounds(as_of)
+    start, end = run_bounds(as_of)
     customers = with_plan_price(
         unique_customers(c, "signup_date", "churn_date", "plan", "channel", "seats"),
         plans,
@@ -93,23 +103,17 @@ def _ledger_rows(
         "*", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("_month_dt")
     )
     month = month_text(F.col("_month_dt"))
-    mrr = _month_mrr(month)
-    previous_mrr = _month_mrr(shift_month(month, -1))
+    mrr = month_mrr(month)
+    previous_mrr = month_mrr(shift_month(month, -1))
     is_first = F.col("_month_dt") == F.col("_start")
     is_churn_month = F.col("churn_date").isNotNull() & (F.col("_month_dt") == F.col("_end"))
-    movement = (
-        F.when(is_first, "new")
-        .when(mrr > previous_mrr, "expansion")
-        .when(mrr < previous_mrr, "contraction")
-        .otherwise("recurring")
-    )
     return months.select(
         "customer_id",
         month.alias("month"),
         "plan",
         "channel",
         F.when(is_churn_month, F.lit(0).cast("long")).otherwise(mrr).alias("mrr"),
-        F.when(is_churn_month, F.lit("churned")).otherwise(movement).alias("event_type"),
+        movement_type(mrr, previous_mrr, is_first, is_churn_month).alias("event_type"),
     )
 
 

@@ -36,6 +36,10 @@ class Inputs:
     def seat_changes(self) -> DataFrame:
         return self._read("seat_changes")
 
+    @cached_property
+    def plan_changes(self) -> DataFrame:
+        return self._read("plan_changes")
+
     @cached_property
     def churn_scores(self) -> DataFrame:
         return self._read("churn_scores")

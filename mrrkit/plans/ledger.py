@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import ledger
+from mrrkit.operators import ledger, plan_moves
 from mrrkit.operators.customers import SNAPSHOT_DATE
 from mrrkit.plans.inputs import Inputs
 from mrrkit.schemas import BUILT_LEDGER
-from mrrkit.storage import source_tag, table_path
+from mrrkit.sources.tables import read_path
+from mrrkit.storage import new_version, source_tag, table_path
 
 LEDGER_TABLE = "mrr_ledger"
 
@@ -83,3 +84,23 @@ def snapshot_ledger_check(spark: SparkSession, data_dir: str, month: str = "2024
 def ledger_lifetime_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return ledger.ledger_lifetime_revenue(t.mrr_events, t.customers)
+
+
+def mrr_change_causes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Build the ledger with each month's own plan, store it in a new folder and
+    tell MRR changes by plan moves from those by seats."""
+    t = Inputs(spark, data_dir)
+    path = new_version(table_path(spark, f"{LEDGER_TABLE}_by_plan", output_dir))
+    plan_moves.build_ledger_by_plan(t.customers, t.plans, t.plan_changes, t.seat_changes, as_of).write.parquet(path)
+    return plan_moves.mrr_change_causes(read_built_ledger(spark, path))
+
+
+def load_ledger_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Load a headed ledger CSV without load times into a new ledger table and
+    return it. Empty fields are null; equal lines are all kept, since they may be
+    different subscriptions of one customer."""
+    path = new_version(table_path(spark, f"{LEDGER_TABLE}_loaded", output_dir))
+    read_path(spark, csv_path, BUILT_LEDGER, "csv").write.parquet(path)
+    return read_built_ledger(spark, path)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import cohorts, customers, segments, summary
+from mrrkit.operators import cohorts, customers, plan_moves, segments, summary
 from mrrkit.plans.inputs import Inputs
 
 
@@ -67,6 +67,15 @@ def cohort_survival_by_plan(spark: SparkSession, data_dir: str, horizon: int = c
     return cohorts.cohort_survival_by_plan(Inputs(spark, data_dir).customers, horizon)
 
 
+def churn_hazard_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.churn_hazard_by_tenure(Inputs(spark, data_dir).customers)
+
+
+def plan_migration_matrix(spark: SparkSession, data_dir: str, as_of: dt.date = customers.SNAPSHOT_DATE) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return plan_moves.plan_migration_matrix(t.customers, t.plan_changes, as_of)
+
+
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_matrix(Inputs(spark, data_dir).customers)
 

@@ -62,6 +62,14 @@ SEAT_CHANGES = StructType(
     ]
 )
 
+PLAN_CHANGES = StructType(
+    [
+        StructField("customer_id", StringType()),
+        StructField("month", StringType()),
+        StructField("plan", StringType()),
+    ]
+)
+
 CHURN_SCORES = StructType(
     [
         StructField("customer_id", StringType()),
@@ -76,5 +84,6 @@ TABLE_SCHEMAS = {
     "mrr_events": MRR_EVENTS,
     "plans": PLANS,
     "seat_changes": SEAT_CHANGES,
+    "plan_changes": PLAN_CHANGES,
     "churn_scores": CHURN_SCORES,
 }

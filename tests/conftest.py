@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("customers", "mrr_events", "plans", "seat_changes", "churn_scores")
+TABLES = ("customers", "mrr_events", "plans", "seat_changes", "plan_changes", "churn_scores")
 
 
 def data_root() -> Path:
