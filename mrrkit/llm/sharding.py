@@ -19,6 +19,9 @@ from mrrkit.llm.common import read_parquet_table, stored
 # Rows that a task puts in order at once within a shard.
 BLOCK_ROWS = 100_000
 
+# Bits of a generated id that number the rows of one partition.
+ROW_NUMBER = (1 << 33) - 1
+
 
 def communication_matrix(sizes: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows from each partition to each shard. Lines add up to ``sizes``, and
@@ -42,36 +45,42 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     spark = df.sparkSession
     kept = [c for c in df.columns if c not in ("shard", "slot")]
     row = F.struct(*kept) if kept else F.lit(None)
-    rows = stored(df.select(row.alias("row"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("id")), "unshuffled")
+    # Partitions are put in random order before they are stored, so a row's number
+    # in its partition is its turn to be dealt, and rows need not meet for that.
+    given = df.select(row.alias("row"), F.monotonically_increasing_id().alias("id"))
+    mixed = given.sortWithinPartitions(F.xxhash64("id", F.lit(seed)), "id")
+    rows = stored(mixed.select("row", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("id")), "unshuffled")
     sizes = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
     parts = sorted(sizes)
     matrix = communication_matrix([sizes[p] for p in parts], shards, seed)
     ends = np.cumsum(matrix, axis=1).tolist()
     deal = spark.createDataFrame([(p, e) for p, e in zip(parts, ends)], "part int, ends array<long>")
 
-    shuffled = Window.partitionBy("part").orderBy(F.xxhash64("id", F.lit(seed)), "id")
-    dealt = (
-        rows.withColumn("turn", F.row_number().over(shuffled))
-        .join(deal, "part")
-        .select("row", "id", F.size(F.filter("ends", lambda e: e < F.col("turn"))).alias("shard"))
-    )
+    turn = F.col("id").bitwiseAND(F.lit(ROW_NUMBER))
+    dealt = rows.join(F.broadcast(deal), "part").withColumn("shard", F.size(F.filter("ends", lambda e: e <= turn)))
     # A shard is ordered in blocks of neighbouring random keys.
     blocks = max(1, -(-sum(sizes.values()) // (shards * BLOCK_ROWS)))
     key = F.xxhash64("id", F.lit(seed + 1))
-    dealt = stored(dealt.withColumn("key", key).withColumn("block", F.pmod(F.shiftrightunsigned("key", 20), F.lit(blocks))), "dealt")
+    dealt = dealt.select("row", "id", "shard", key.alias("key"), F.pmod(F.shiftrightunsigned(key, 20), F.lit(blocks)).alias("block"))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy("shard", "block").count().select("shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("key", "id")) - 1
-    placed = dealt.withColumn("place", place).join(starts, ["shard", "block"])
+    placed = dealt.withColumn("place", place).join(F.broadcast(starts), ["shard", "block"])
     return placed.select(*(F.col("row").getField(c).alias(c) for c in kept), "shard", (F.col("start") + F.col("place")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 24, seed: int = 0) -> DataFrame:
-    """Shard and slot of every document, with the size it takes up there (an
-    eight-byte length and its UTF-8 bytes) and a checksum of its text."""
-    docs = read_parquet_table(spark, data_dir, "documents")
+    """Shard and slot of every document. Texts move to their shards, and what has
+    arrived there is measured: the size it takes up (an eight-byte length and its
+    UTF-8 bytes) and a checksum."""
+    docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(rows, shards, seed).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return shuffle_into_shards(docs, shards, seed).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -185,6 +185,15 @@ def test_shards_are_exact_and_mixed(spark, monkeypatch):
     assert matrix.sum(axis=1).tolist() == [100, 0, 7] and set(matrix.sum(axis=0)) <= {26, 27}
 
 
+def test_document_texts_reach_their_shards(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "one"), (2, None), (3, "drei ü")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    shuffle = sharding.shuffle_into_shards
+    # Sizes and checksums have to be those of the sharded texts, here in upper case.
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda *a: shuffle(*a).selectExpr("doc_id", "upper(text) as text", "shard", "slot"))
+    found = {r.doc_id: (r["size"], r.text_crc32) for r in sharding.document_shards(spark, str(tmp_path), 2).collect()}
+    assert found == {i: (8 + len(t), zlib.crc32(t)) for i, t in ((1, b"ONE"), (2, b""), (3, "DREI Ü".encode()))}
+
+
 def test_gradients_and_languages(spark):
     rng = np.random.default_rng(1)
     network = language.ByteNetwork.new(["a", "b"], rng)
