@@ -4,6 +4,11 @@ For every distinct line a HyperLogLog sketch counts the sites it stands on;
 sketches merge, so a very common line is reduced to one small row in each task
 before anything is shuffled. Lines whose estimate lies near the threshold are
 counted exactly before a decision is made.
+
+The lines of a document that was copied to many sites stand on many sites too,
+but always in the same company. So a line has to stand next to as many different
+texts as well. What counts as such a text are the lines that are not shared
+themselves, nor begin or end like a shared one: copies often differ in some words.
 """
 
 from __future__ import annotations
@@ -21,15 +26,25 @@ MIN_SITES = 10
 NEAR = 0.25
 SKETCH_LOG2 = 11
 
+# Characters at either end by which a line with a changed word is recognised.
+END_CHARS = 12
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
 
 def _line_key(line: Column) -> Column:
     """Hash of a line without the white space around it; null if blank."""
-    trimmed = F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+    trimmed = _trimmed(line)
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def _keys(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), _line_key)
+def _line_keys(line: Column) -> Column:
+    """Hashes of a line and of its two ends."""
+    trimmed = _trimmed(line)
+    head, tail = F.substring(trimmed, 1, END_CHARS), F.right(trimmed, F.lit(END_CHARS))
+    return F.struct(_line_key(line).alias("line"), F.xxhash64(head, F.lit(0)).alias("head"), F.xxhash64(tail, F.lit(1)).alias("tail"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -48,29 +63,47 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return exact.select("line").union(sketches.filter(F.col("sites") > min_sites * (1 + NEAR)).select("line"))
 
 
+def _boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
+    """``(doc, shared)``: the hashes of each document's lines that are boilerplate,
+    given ``lines(doc, site, line, head, tail)``."""
+    shared = stored(shared_lines(lines.select("line", "site"), min_sites), "shared-lines")
+    ends = stored(lines.join(shared, "line").select(F.explode(F.array("head", "tail")).alias("end")).distinct(), "shared-ends")
+    own = (
+        lines.join(shared, "line", "left_anti")
+        .join(ends.withColumnRenamed("end", "head"), "head", "left_anti")
+        .join(ends.withColumnRenamed("end", "tail"), "tail", "left_anti")
+    )
+    company = own.groupBy("doc", "site").agg(F.bit_xor("line").alias("company")).withColumnsRenamed({"doc": "of", "site": "on"})
+    held = stored(lines.join(shared, "line").select("doc", "site", "line").distinct(), "shared-places")
+    # Documents without a line of their own all keep the same company.
+    beside = held.join(company, F.expr("doc <=> of and site <=> on"), "left").select("line", F.coalesce("company", F.lit(0)).alias("company"))
+    spread = beside.distinct().groupBy("line").count().filter(F.col("count") >= min_sites).select("line")
+    return held.join(spread, "line").groupBy("doc").agg(F.collect_set("line").alias("shared"))
+
+
 def remove_shared_lines(df: DataFrame, min_sites: int = MIN_SITES, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
-    """``df`` without the lines that stand on ``min_sites`` sites or more.
+    """``df`` without the lines that stand on ``min_sites`` sites or more, next to
+    as many different texts.
 
-    A text that consists of such lines for more than half of its characters is
-    a copied document, not a page with a banner, and stays as it is. Other lines
+    They go whatever their share of a text, which may be left empty. Other lines
     and their line breaks are untouched; so are null texts, and no row is
     dropped. A column ``n_removed`` counts the lines taken out of each text.
     """
-    rows = df.select(F.col(key).alias("doc"), F.col(site).cast("string").alias("site"), F.explode_outer(_keys(F.col(text))).alias("line"))
-    shared = stored(shared_lines(rows.select("line", "site"), min_sites), "shared-lines")
+    keys = F.explode(F.transform(F.split(F.col(text), "\n"), _line_keys)).alias("keys")
+    rows = df.select(F.col(key).alias("doc"), F.col(site).cast("string").alias("site"), keys)
+    lines = stored(rows.select("doc", "site", "keys.*").filter("line is not null"), "lines")
     # By key alone: rows that share a key share the list, which is still one of shared lines.
-    found = rows.select("doc", "line").join(shared, "line").groupBy("doc").agg(F.collect_set("line").alias("shared"))
+    found = _boilerplate(lines, min_sites)
 
     kept = [c for c in df.columns if c != "n_removed"]
     joined = df.select(F.struct(*kept).alias("row")).join(found, F.col(f"row.`{key}`").eqNullSafe(F.col("doc")), "left")
     body = F.col(f"row.`{text}`")
-    parts = F.transform(F.split(body, "\n"), lambda x: F.struct(x.alias("line"), F.coalesce(F.array_contains("shared", _line_key(x)), F.lit(False)).alias("out")))
-    rest = F.transform(F.filter("parts", lambda p: ~p["out"]), lambda p: p["line"])
-    lost = F.aggregate(F.filter("parts", lambda p: p["out"]), F.lit(0), lambda n, p: n + F.length(p["line"]))
-    marked = joined.withColumn("parts", F.when(F.col("shared").isNotNull(), parts)).withColumn("copied", 2 * lost > F.length(body))
-    change = F.col("shared").isNotNull() & ~F.col("copied")
-    columns = [F.when(change, F.array_join(rest, "\n")).otherwise(body).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in kept]
-    return marked.select(*columns, F.when(change, F.size("parts") - F.size(rest)).otherwise(0).alias("n_removed"))
+    parts = F.split(body, "\n")
+    rest = F.filter(parts, lambda x: ~F.coalesce(F.array_contains("shared", _line_key(x)), F.lit(False)))
+    marked = joined.withColumn("rest", F.when(F.col("shared").isNotNull(), rest))
+    change = F.col("rest").isNotNull()
+    columns = [F.when(change, F.array_join("rest", "\n")).otherwise(body).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in kept]
+    return marked.select(*columns, F.when(change, F.size(parts) - F.size("rest")).otherwise(0).alias("n_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

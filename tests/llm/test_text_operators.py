@@ -107,6 +107,23 @@ def test_lines_on_many_sites_go(spark):
         assert found[key].text == (None if text is None else "\n".join(x for x in lines if x not in gone))
 
 
+def test_shared_lines_go_from_short_pages_but_copies_stay(spark):
+    rng = random.Random(2)
+    notice = ["We use cookies to make this site work better for you.", "Read our terms before you go on."]
+    copied = [prose(rng, 20) for _ in range(9)]
+    rows = [(i, "\n".join([*notice, f"hi {i}"]), f"s{i % 12}", 1) for i in range(24)]
+    rows += [(100 + i, "\n".join(copied), f"s{i}", 1) for i in range(12)]
+    # Copies in which one word of one line is another.
+    for i in range(24):
+        words = [line.split() for line in copied]
+        words[i % 9][10] = f"other{i}"
+        rows.append((200 + i, "\n".join(map(" ".join, words)), f"s{i % 12}", 1))
+    rows.append((300, "\n".join(notice), "s1", 1))
+    found = {r.doc_id: (r.text, r.n_removed) for r in site_boilerplate.remove_shared_lines(documents(spark, rows)).collect()}
+    expected = {i: (t, 0) for i, t, *_ in rows} | {i: (f"hi {i}", 2) for i in range(24)} | {300: ("", 2)}
+    assert found == expected
+
+
 def test_overlap_components_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(overlap_join, "BLOCK_SHINGLES", 4000)
     rng = random.Random(2)
