@@ -8,6 +8,7 @@ share of a template's words that find a partner is its coverage.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -84,8 +85,9 @@ def patience_pairs(text: list[str], template: list[str]) -> list[tuple[int, int]
 class _Template:
     def __init__(self, name: str, text: str):
         self.name, self.words = name, [w.lower() for w in WORD.findall(text)]
+        self.need = math.ceil(MIN_COVERAGE * len(self.words) - 1e-9)
         # A notice may miss some words of the template, but not all of these.
-        spare = int((1 - MIN_COVERAGE) * len(self.words)) + 1
+        spare = len(self.words) - self.need + 1
         self.keys = set()
         for word in sorted(set(self.words), key=lambda w: (-len(w), w)):
             if sum(w in self.keys for w in self.words) >= spare:
@@ -114,7 +116,7 @@ def find_notices(text: str | None) -> list[tuple[str, float, int, int]]:
                 continue
             start = max(after, at - size - size // 2)
             pairs = patience_pairs(words[start : at + size + size // 2], template.words)
-            if len(pairs) >= MIN_COVERAGE * size:
+            if len(pairs) >= template.need:
                 first, after = start + pairs[0][0], start + pairs[-1][0] + 1
                 found.append((len(pairs), len(pairs) / size, template.name, places[first][0], places[after - 1][1]))
     kept = []

@@ -247,6 +247,19 @@ def test_notices_are_found_in_place(spark):
     assert licenses.patience_pairs(list("xabcdey"), list("abqde")) == [(1, 0), (2, 1), (4, 3), (5, 4)]
 
 
+def test_no_notice_is_lost_before_it_is_aligned():
+    assert [n[0] for n in licenses.find_notices("Licensed under the MIT License")] == ["MIT"]
+    rng = random.Random(4)
+    for template in licenses._TEMPLATES:
+        size = len(template.words)
+        for _ in range(50):
+            # As many other words as a notice may have, in any places.
+            other = set(rng.sample(range(size), size - template.need))
+            words = [f"x{i}" if i in other else w for i, w in enumerate(template.words)]
+            if len(licenses.patience_pairs(words, template.words)) >= template.need:
+                assert licenses.find_notices(" ".join(words)), words
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style></head><body><header><h1>Site</h1></header>
     <nav><a href="/">Home</a></nav><div class="cookie-notice"><p>We use cookies, many, many, many.</p></div>
