@@ -3,7 +3,8 @@
 A notice may be cut, re-wrapped or reworded in places. Words that occur once in
 both the text and a template anchor the alignment; the longest run of anchors in
 the same order is kept, and the gaps between them are aligned the same way. The
-share of a template's words that find a partner is its coverage.
+share of a template's words that find a partner is its coverage. The words that
+name the licence and its version have to be among them.
 """
 
 from __future__ import annotations
@@ -19,29 +20,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.llm.common import read_parquet_table, slices
 
-# Common wordings of notices; a licence may have several.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    (
-        "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
-        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    ("MIT", "Released under the MIT License."),
+# Licence, words that a notice has to have (they tell it from its neighbours), and
+# a common wording; a licence may have several. A name without a version is for
+# notices that give none, or one that is not listed.
+TEMPLATES = [
+    ("MIT", "mit", "Released under the MIT License."),
     (
         "MIT",
+        "granted deal",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
         'files (the "Software"), to deal in the Software without restriction',
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-)
+    ("Apache", "apache", "Licensed under the Apache License."),
+]
+for _version in ("1.1", "2.0"):
+    TEMPLATES += [
+        (f"Apache-{_version}", f"apache {_version}", f"Licensed under the Apache License, Version {_version}."),
+        (
+            f"Apache-{_version}",
+            f"apache {_version}",
+            f'Licensed under the Apache License, Version {_version} (the "License"); you may not use this file except in compliance with '
+            f"the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-{_version}",
+        ),
+    ]
+
+
+def _gnu(name: str, kind: str, versions: str) -> Iterator[tuple[str, str, str]]:
+    """Notices of a GNU licence, whose full name has ``kind`` before "Public"."""
+    must = f"gnu {kind.lower()}"
+    short = f"This work is licensed under the GNU {kind} Public License"
+    long_ = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation"
+    ).format(kind)
+    yield from ((name, must, short), (name, must, long_))
+    for version in versions.split():
+        yield f"{name}-{version}.0" if "." not in version else f"{name}-{version}", f"{must} {version}", f"{short}, version {version}."
+        ending = f"either version {version} of the License, or (at your option) any later version."
+        yield f"{name}-{version}.0" if "." not in version else f"{name}-{version}", f"{must} {version}", f"{long_}, {ending}"
+
+
+TEMPLATES += _gnu("GPL", "General", "1 2 3")
+
+
+def _creative_commons(code: str, title: str) -> Iterator[tuple[str, str, str]]:
+    """Notices of a Creative Commons licence in all its versions."""
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        name = f"CC-{code}-{version}"
+        yield name, f"{code.lower()} {version}", f"Licensed under CC {code} {version}."
+        area = {"3.0": "Unported ", "4.0": "International "}.get(version, "")
+        yield name, f"commons {title.lower()} {version}", f"This work is licensed under a Creative Commons {title} {version} {area}License."
+
+
+TEMPLATES += _creative_commons("BY", "Attribution")
+TEMPLATES += _creative_commons("BY-NC", "Attribution-NonCommercial")
 
 # Share of a template's words that a notice has to match.
 MIN_COVERAGE = 0.8
@@ -83,20 +115,23 @@ def patience_pairs(text: list[str], template: list[str]) -> list[tuple[int, int]
 
 
 class _Template:
-    def __init__(self, name: str, text: str):
+    def __init__(self, name: str, must: str, text: str):
         self.name, self.words = name, [w.lower() for w in WORD.findall(text)]
         self.need = math.ceil(MIN_COVERAGE * len(self.words) - 1e-9)
-        # A notice may miss some words of the template, but not all of these.
-        spare = len(self.words) - self.need + 1
-        self.keys = set()
-        for word in sorted(set(self.words), key=lambda w: (-len(w), w)):
-            if sum(w in self.keys for w in self.words) >= spare:
-                break
-            self.keys.add(word)
+        self.must, self.vocabulary = set(must.split()), set(self.words)
+        # No notice is without this word, so it is looked for first.
+        self.key = max(self.must, key=lambda w: (self.words.count(w) == 1, len(w), w))
+        self.key_at = self.words.index(self.key)
+
+    def align(self, text: list[str], at: int) -> list[tuple[int, int]]:
+        """Pairs of equal words, with the key word that stands ``at`` a place in ``text``."""
+        before = patience_pairs(text[:at], self.words[: self.key_at])
+        behind = patience_pairs(text[at + 1 :], self.words[self.key_at + 1 :])
+        return [*before, (at, self.key_at), *((i + at + 1, j + self.key_at + 1) for i, j in behind)]
 
 
 _TEMPLATES = [_Template(*t) for t in TEMPLATES]
-_KEYS = sorted({k for t in _TEMPLATES for k in t.keys})
+_KEYS = sorted({t.key for t in _TEMPLATES})
 
 
 def find_notices(text: str | None) -> list[tuple[str, float, int, int]]:
@@ -108,15 +143,22 @@ def find_notices(text: str | None) -> list[tuple[str, float, int, int]]:
         return []
     places = [m.span() for m in WORD.finditer(text)]
     words = [text[i:j].lower() for i, j in places]
+    held = {key: [] for key in _KEYS}
+    for i, word in enumerate(words):
+        if word in held:
+            held[word].append(i)
     found = []
     for template in _TEMPLATES:
         size, after = len(template.words), 0
-        for at in (i for i, w in enumerate(words) if w in template.keys):
+        for at in held[template.key]:
             if at < after:
                 continue
             start = max(after, at - size - size // 2)
-            pairs = patience_pairs(words[start : at + size + size // 2], template.words)
-            if len(pairs) >= template.need:
+            near = words[start : at + size + size // 2]
+            if not template.must.issubset(near) or sum(w in template.vocabulary for w in near) < template.need:
+                continue
+            pairs = template.align(near, at - start)
+            if len(pairs) >= template.need and template.must.issubset(template.words[j] for _, j in pairs):
                 first, after = start + pairs[0][0], start + pairs[-1][0] + 1
                 found.append((len(pairs), len(pairs) / size, template.name, places[first][0], places[after - 1][1]))
     kept = []

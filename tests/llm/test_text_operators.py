@@ -241,9 +241,8 @@ def test_notices_are_found_in_place(spark):
     text = f"Intro text. {gpl}. Then more. Released under the MIT License. Released under the MIT License."
     rows = [(i, t, None, 1) for i, t in enumerate([*ODD_TEXTS, text, "I got my driving license under the bridge."])]
     found = licenses.scan_licenses(documents(spark, rows)).orderBy("begin").collect()
-    assert [(r.doc_id, r.license) for r in found] == [(10, "GPL-3.0"), (10, "MIT"), (10, "MIT")]
-    # A notice ends with the last word that the template has too.
-    assert found[0].notice == gpl.removesuffix(" 2") and text[found[1].begin : found[1]["end"]] == "Released under the MIT License"
+    assert [(r.doc_id, r.license) for r in found] == [(10, "GPL-2.0"), (10, "MIT"), (10, "MIT")]
+    assert found[0].notice == gpl and text[found[1].begin : found[1]["end"]] == "Released under the MIT License"
     assert licenses.patience_pairs(list("xabcdey"), list("abqde")) == [(1, 0), (2, 1), (4, 3), (5, 4)]
 
 
@@ -253,13 +252,32 @@ def test_no_notice_is_lost_before_it_is_aligned():
     for template in licenses._TEMPLATES:
         size = len(template.words)
         for _ in range(50):
-            # As many other words as a notice may have, in any places.
-            other = set(rng.sample(range(size), size - template.need))
+            # As many other words as a notice may have, in any places but those of the name.
+            free = [i for i, w in enumerate(template.words) if w not in template.must]
+            other = set(rng.sample(free, min(len(free), size - template.need)))
             words = [f"x{i}" if i in other else w for i, w in enumerate(template.words)]
             if len(licenses.patience_pairs(words, template.words)) >= template.need:
                 assert licenses.find_notices(" ".join(words)), words
 
 
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+        ("Released under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Licensed under CC BY-NC 3.0", "CC-BY-NC-3.0"),
+        ("This work is licensed under a Creative Commons Attribution 3.0 Unported License", "CC-BY-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License", "GPL"),
+        ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
+        ("Licensed under the Apache License, Version 2.0", "Apache-2.0"),
+        ("Licensed under the Foo License", None),
+    ],
+)
+def test_licences_are_told_from_their_neighbours(text, name):
+    assert [n[0] for n in licenses.find_notices(f"Some text. {text}. More text.")] == [name] * (name is not None)
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style></head><body><header><h1>Site</h1></header>
     <nav><a href="/">Home</a></nav><div class="cookie-notice"><p>We use cookies, many, many, many.</p></div>
