@@ -5,6 +5,12 @@ both the text and a template anchor the alignment; the longest run of anchors in
 the same order is kept, and the gaps between them are aligned the same way. The
 share of a template's words that find a partner is its coverage. The words that
 name the licence and its version have to be among them.
+
+Covered are MIT, ISC, zlib, Unlicense, CC0-1.0, BSL-1.0, BSD-2-Clause, BSD-3-Clause,
+Apache (1.1, 2.0), MPL (1.1, 2.0), EPL (1.0, 2.0), GPL (1 to 3), LGPL (2, 2.1, 3),
+AGPL-3.0, and Creative Commons BY, BY-SA, BY-NC, BY-ND, BY-NC-SA and BY-NC-ND (1.0 to
+4.0), each by its usual English notice and a short "Licensed under". Other licences,
+other languages and bare identifiers give no row.
 """
 
 from __future__ import annotations
@@ -32,7 +38,79 @@ TEMPLATES = [
         'files (the "Software"), to deal in the Software without restriction',
     ),
     ("Apache", "apache", "Licensed under the Apache License."),
+    ("ISC", "isc", "Licensed under the ISC License."),
+    (
+        "ISC",
+        "fee granted appear",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("Zlib", "zlib", "Licensed under the zlib License."),
+    (
+        "Zlib",
+        "as-is authors",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for "
+        "any damages arising from the use of this software.",
+    ),
+    ("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "cc0", "Licensed under CC0 1.0."),
+    (
+        "CC0-1.0",
+        "waived neighboring",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    (
+        "CC0-1.0",
+        "dedicated neighboring",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide.",
+    ),
+    ("MPL", "mozilla", "Licensed under the Mozilla Public License."),
+    ("MPL-1.1", "mozilla 1.1", "Licensed under the Mozilla Public License, Version 1.1."),
+    ("MPL-2.0", "mozilla 2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    (
+        "MPL-1.1",
+        "mozilla 1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+    ),
+    (
+        "MPL-2.0",
+        "mozilla 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    ("EPL", "eclipse", "Licensed under the Eclipse Public License."),
 ]
+for _version in ("1.0", "2.0"):
+    _made = "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+    TEMPLATES += [
+        (f"EPL-{_version}", f"eclipse {_version}", f"Licensed under the Eclipse Public License, Version {_version}."),
+        (f"EPL-{_version}", f"eclipse {_version}", f"{_made} {_version}"),
+        (f"EPL-{_version}", f"eclipse v{_version}", f"{_made} v{_version}"),
+    ]
+
+# The second BSD licence has the conditions of the first and one more.
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = (
+    f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_3 = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission."
+)
+TEMPLATES += [
+    ("BSD", "bsd", "Licensed under the BSD License."),
+    ("BSD-2-Clause", "bsd 2-clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "bsd 3-clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD", "redistribution binary", _BSD),
+    ("BSD-2-Clause", "redistribution reproduce", _BSD_2),
+    ("BSD-3-Clause", "redistribution reproduce endorse", f"{_BSD_2} {_BSD_3}"),
+]
+
 for _version in ("1.1", "2.0"):
     TEMPLATES += [
         (f"Apache-{_version}", f"apache {_version}", f"Licensed under the Apache License, Version {_version}."),
@@ -61,6 +139,9 @@ def _gnu(name: str, kind: str, versions: str) -> Iterator[tuple[str, str, str]]:
 
 
 TEMPLATES += _gnu("GPL", "General", "1 2 3")
+TEMPLATES += _gnu("LGPL", "Lesser General", "2.1 3")
+TEMPLATES += _gnu("LGPL", "Library General", "2")
+TEMPLATES += _gnu("AGPL", "Affero General", "3")
 
 
 def _creative_commons(code: str, title: str) -> Iterator[tuple[str, str, str]]:
@@ -73,7 +154,13 @@ def _creative_commons(code: str, title: str) -> Iterator[tuple[str, str, str]]:
 
 
 TEMPLATES += _creative_commons("BY", "Attribution")
+TEMPLATES += _creative_commons("BY-SA", "Attribution-ShareAlike")
 TEMPLATES += _creative_commons("BY-NC", "Attribution-NonCommercial")
+TEMPLATES += _creative_commons("BY-ND", "Attribution-NoDerivatives")
+TEMPLATES += _creative_commons("BY-ND", "Attribution-NoDerivs")
+TEMPLATES += _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike")
+TEMPLATES += _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")
+TEMPLATES += _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivs")
 
 # Share of a template's words that a notice has to match.
 MIN_COVERAGE = 0.8

@@ -272,12 +272,22 @@ def test_no_notice_is_lost_before_it_is_aligned():
         ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
         ("Licensed under the Apache License, Version 2.0", "Apache-2.0"),
         ("Licensed under the Foo License", None),
+        ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("Licensed under the BSD 3-Clause License", "BSD-3-Clause"),
+        ("Licensed under the Mozilla Public License, Version 2.0", "MPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+        ("This work is licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
     ],
 )
 def test_licences_are_told_from_their_neighbours(text, name):
     assert [n[0] for n in licenses.find_notices(f"Some text. {text}. More text.")] == [name] * (name is not None)
 
 
+def test_every_wording_gives_its_own_licence():
+    for name, _, text in licenses.TEMPLATES:
+        assert [n[:2] for n in licenses.find_notices(f"Some text. {text} More text.")] == [(name, 1.0)], text
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style></head><body><header><h1>Site</h1></header>
     <nav><a href="/">Home</a></nav><div class="cookie-notice"><p>We use cookies, many, many, many.</p></div>
