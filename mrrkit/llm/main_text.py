@@ -4,12 +4,17 @@ Every paragraph earns points for its length and its commas, and hands them to
 the elements around it, less at each step. An element's sum is discounted by
 the share of its text that lies in links. The best element holds the article;
 its siblings are kept too if they score well or read like paragraphs.
+
+Names such as "sidebar" mark what surrounds an article, but also stand on articles
+("has-sidebar"). An element so named is left out, unless it is an article or holds
+most of the page's points: then it takes part with a lower score.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,12 +36,17 @@ INLINE = set(
 )
 # Elements that are never part of an article.
 UNWANTED = set("head nav footer aside form button select option dialog menu template svg canvas object audio video".split()) | RAW
-# Words of a class, id or role that mark what surrounds an article.
+# Words of a class, id or role that mark what surrounds an article. In a class or id
+# they can also describe an article.
 UNWANTED_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice newsletter subscribe "
     "popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary widget related recommended share sharing "
     "social comment comments disqus respond footer contentinfo pagination pager toolbar search".split()
 )
+# Names that begin so are those of readers' comments, which can be longer than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?![a-z])")
+# What a point counts for inside an element with such a name.
+NAMED_WEIGHT = 0.5
 # A page's header is left out; an article's own holds its title.
 HEADERS = {"header", "masthead"}
 PARAGRAPHS = {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption", "summary", "caption"}
@@ -45,13 +55,15 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "wanted", "article", "link", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "wanted", "article", "link", "points", "length", "linked", "named")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str = ""):
         self.tag, self.parent, self.points, self.length, self.linked = tag, parent, 0.0, 0, 0
         above = parent or self
         self.article = tag in ("article", "main") or (parent is not None and above.article)
         self.link = tag == "a" or (parent is not None and above.link)
+        # This element and those around it whose names speak against them.
+        self.named: tuple[_Element, ...] = above.named if parent else ()
         self.wanted = (parent is None or above.wanted) and not self._unwanted(attributes)
 
     def _unwanted(self, attributes: str) -> bool:
@@ -59,6 +71,7 @@ class _Element:
             return True
         if not attributes.strip() or self.tag in ("html", "body", "main"):
             return False
+        named = False
         for name, a, b, c, hidden in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), (a or b or c).lower()
             if hidden or name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
@@ -66,7 +79,11 @@ class _Element:
             if name in ("class", "id", "role"):
                 words = set(re.findall("[a-z]+", value))
                 if words & UNWANTED_NAMES or (words & HEADERS and not self.article):
-                    return True
+                    if name == "role" or self.tag in INLINE or COMMENTS.search(value):
+                        return True
+                    named = True
+        if named:
+            self.named = (*self.named, self)
         return False
 
     def around(self) -> Iterator[_Element]:
@@ -137,16 +154,34 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
     return found
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _without_surroundings(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """``blocks`` without those in elements whose names speak against them, but
+    for articles and elements with most of the points, links not counted."""
+    if not any(e.named for e, _ in blocks):
+        return blocks
+    total, held = 0.0, Counter()
+    for element, text in blocks:
+        points = _points(text) * (1 - min(1, element.linked / max(element.length, 1)))
+        total += points
+        for e in element.named:
+            held[e] += points
+    return [(e, text) for e, text in blocks if all(n.tag == "article" or 2 * held[n] > total for n in e.named)]
+
+
 def extract_main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, white space inside a
     block as one space, joined by one space. A page without any text outside
     menus, notices and the like gives an empty text."""
-    blocks = _blocks(page or "")
+    blocks = _without_surroundings(_blocks(page or ""))
     if not blocks:
         return ""
     scored: dict[_Element, None] = {}
     for element, text in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = _points(text) * (NAMED_WEIGHT if element.named else 1)
         homes = [*([] if element.tag in PARAGRAPHS else [element]), *element.around()]
         for step, e in enumerate(homes):
             e.points += points / (1, 2, 6)[step] if step < 3 else points / (3 * step)
@@ -159,6 +194,7 @@ def extract_main_text(page: str | None) -> str:
     for e in scored:
         e.points *= 1 - min(1, e.linked / max(e.length, 1))
     best = max(scored, key=lambda e: e.points)
+    named = best.named
     # Parts of one article belong together.
     best = next((e for e in reversed([best, *best.around()]) if e.tag == "article"), best)
 
@@ -170,7 +206,8 @@ def extract_main_text(page: str | None) -> str:
         reads = child.tag in PARAGRAPHS and (child.tag[0] == "h" or len(text) > 80) and child.linked < 0.25 * max(child.length, 1)
         return child.points >= 0.2 * best.points or reads
 
-    kept = [text for e, text in blocks if e is best or any(a is best for a in e.around()) or beside(e, text)]
+    own = [(e, text) for e, text in blocks if all(n in named for n in e.named)]
+    kept = [text for e, text in own if e is best or any(a is best for a in e.around()) or beside(e, text)]
     return " ".join(kept)
 
 

@@ -297,3 +297,21 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "just & text"), (5, "<p>open < tag")], "page_id long, html string")
     found = {r.page_id: r.text for r in main_text.with_main_text(pages).collect()}
     assert found == {1: "A & B First, long paragraph goes on Second one x y", 2: "", 3: "", 4: "just & text", 5: "open < tag"}
+
+
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ('<article class="post category-social">', "</article>"),
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<div id="page"><div class="content-sidebar-wrap"><div class="entry">', "</div></div></div>"),
+        ('<article><div class="entry with-banner">', "</div></article>"),
+    ],
+)
+def test_articles_stay_whatever_their_names(start, end):
+    article = "<h1>Title</h1><p>The first paragraph, which is long, goes on for a while.</p><p>The second one, too, has some words.</p>"
+    menu = '<div class="menu"><ul>' + '<li><a href="/">Some page, or other</a></li>' * 30 + "</ul></div>"
+    page = f"""<body>{menu}{start}{article}<div class="share-box"><p>Tell your friends</p></div>{end}
+    <div class="sidebar"><p>Other, texts</p></div><div class="comments-area"><p>{"Nice, really, nice. " * 40}</p></div></body>"""
+    expected = "Title The first paragraph, which is long, goes on for a while. The second one, too, has some words."
+    assert main_text.extract_main_text(page) == expected
