@@ -13,8 +13,9 @@ a threshold. The join finds every link in three steps:
    the long ones are only probed for the candidates left (DivideSkip).
 3. Texts that can be reached over links form a component.
 
-A link inside an existing component adds nothing to it, so it is not looked for
-again: a group of n copies costs about n links, not n squared.
+A link inside an existing component adds nothing to it, so for components it is not
+looked for again: a group of n copies costs about n links, not n squared.
+``overlap_links`` returns all links between different sets, which can be that many.
 """
 
 from __future__ import annotations
@@ -111,9 +112,9 @@ def part_keys(shingles: np.ndarray, similarity: float) -> tuple[np.ndarray, np.n
     return np.concatenate(keys).view(np.int64), np.concatenate(classes), np.concatenate(spares)
 
 
-def find_links(sets: list[np.ndarray], similarity: float, split: int | None = None) -> list[tuple[int, int]]:
-    """Links that join each component of ``sets``, by index; with ``split``, only
-    sets from there on are looked up, among those before it."""
+def find_links(sets: list[np.ndarray], similarity: float, split: int | None = None, every: bool = False) -> list[tuple[int, int]]:
+    """Links that join each component of ``sets``, by index, or ``every`` link; with
+    ``split``, only sets from there on are looked up, among those before it."""
     queries = range(split or 0, len(sets))
     indexed = len(sets) if split is None else split
     owner = np.repeat(np.arange(indexed), [len(s) for s in sets[:indexed]])
@@ -135,7 +136,7 @@ def find_links(sets: list[np.ndarray], similarity: float, split: int | None = No
         merged = np.concatenate([np.empty(0, np.int64), *(owner[i:j] for i, j in zip(begin[short], end[short]) if j > i)])
         count = np.bincount(merged, minlength=indexed)
         near = np.flatnonzero(count >= max(1, need - n_long))
-        near = near[(near < q) & (root[near] != root[q])]
+        near = near[(near < q) & (every | (root[near] != root[q]))]
         total = count[near]
         for turn, i in enumerate(long_):
             if not len(near):
@@ -148,7 +149,9 @@ def find_links(sets: list[np.ndarray], similarity: float, split: int | None = No
         # In hundredths, so that a similarity just at the threshold counts.
         alike = 100 * total >= round(100 * similarity) * (len(own) + sizes[near] - total)
         for other in near[alike].tolist():
-            if root[other] != root[q]:
+            if every:
+                links.append((other, q))
+            elif root[other] != root[q]:
                 links.append((other, q))
                 root[root == root[other]] = root[q]
     return links
@@ -206,7 +209,7 @@ def _block_pairs(members: DataFrame, similarity: float) -> DataFrame:
     return blocks.join(sides, ["component", "block"])
 
 
-def _block_links(suspects: DataFrame, length: int, similarity: float) -> DataFrame:
+def _block_links(suspects: DataFrame, length: int, similarity: float, every: bool) -> DataFrame:
     """``(a, b)``: links between the texts of each pair of blocks."""
 
     def search(table: pa.Table) -> pa.Table:
@@ -214,20 +217,14 @@ def _block_links(suspects: DataFrame, length: int, similarity: float) -> DataFra
         blocks, nodes = table["block"].to_numpy(), table["node"].to_numpy()
         split = int(np.searchsorted(blocks, blocks[-1])) if blocks[0] != blocks[-1] else None
         sets = [s for piece in slices(table.to_batches(), "text", 4 << 20) for s in shingle_sets(piece["text"], length)]
-        one, two = np.array(find_links(sets, similarity, split), np.int64).reshape(-1, 2).T
+        one, two = np.array(find_links(sets, similarity, split, every), np.int64).reshape(-1, 2).T
         return pa.table({"a": nodes[one], "b": nodes[two]})
 
     return suspects.groupBy("component", "one", "two").applyInArrow(search, "a long, b long")
 
 
-def overlap_components(df: DataFrame, length: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc, text_hash, n_shingles, component, group)`` for every row of ``df``.
-
-    ``component`` is the smallest ``key`` that links lead to, its own included.
-    Texts without words link with nothing and have no ``group``; all others have
-    one number for each component. Rows with equal texts link whatever their
-    keys; a null key names a component only if there is no other."""
-    docs = df.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+def _linked_sets(docs: DataFrame, length: int, similarity: float, every: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The shingle sets of ``docs(doc, text)``, and links ``(a, b)`` between their nodes."""
     sets = stored(_sets(docs, length, similarity), "shingle-keys")
     groups = stored(connected_components(stored(_suspect_pairs(sets), "suspect-pairs")), "suspect-groups")
 
@@ -239,8 +236,19 @@ def overlap_components(df: DataFrame, length: int, similarity: float, key: str =
     texts = docs.withColumn("text_hash", F.xxhash64("text")).select("doc", "text", row_key)
     texts = texts.join(compared.select("at").distinct(), "at", "left_semi").dropDuplicates(["at"])
     suspects = texts.select("at", "text").join(compared, "at").select("component", "one", "two", "block", "node", "text")
-    links = stored(_block_links(suspects, length, similarity), "links")
+    links = stored(_block_links(suspects, length, similarity, every), "links")
+    return sets, links
+
 
+def overlap_components(df: DataFrame, length: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(doc, text_hash, n_shingles, component, group)`` for every row of ``df``.
+
+    ``component`` is the smallest ``key`` that links lead to, its own included.
+    Texts without words link with nothing and have no ``group``; all others have
+    one number for each component. Rows with equal texts link whatever their
+    keys; a null key names a component only if there is no other."""
+    docs = df.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    sets, links = _linked_sets(docs, length, similarity)
     parts = stored(connected_components(links), "linked-sets")
     member = sets.select("doc", "text_hash", "n_shingles", "node").join(parts, "node", "left").withColumn("set", F.coalesce("component", "node"))
     lowest = member.filter("set is not null").groupBy("set").agg(F.min("doc").alias("lowest")).withColumnRenamed("set", "of")
@@ -249,6 +257,15 @@ def overlap_components(df: DataFrame, length: int, similarity: float, key: str =
     )
 
 
+def overlap_links(df: DataFrame, length: int, similarity: float, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets of shingles, as ``(a, b)``, and for every row
+    of ``df`` ``(doc, text_hash, node, n_links)``: the set that it has, which is null
+    for a text without words, and with how many other sets that links."""
+    sets, links = _linked_sets(df.select(F.col(key).alias("doc"), F.col(text).alias("text")), length, similarity, every=True)
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    return links, sets.select("doc", "text_hash", "node").join(ends, "node", "left").select("doc", "text_hash", "node", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def keep_one_each(df: DataFrame, length: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``df`` for each component: that with the smallest key, and of
     several texts under it the one with the smallest hash. Texts without words

@@ -155,6 +155,28 @@ def test_overlap_components_equal_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+@pytest.mark.parametrize("block", [1 << 20, 3000])
+def test_all_links_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(overlap_join, "BLOCK_SHINGLES", block)
+    rng = random.Random(8)
+    texts = [None, ""]
+    for _ in range(4):
+        words = prose(rng, 60).split()
+        for _ in range(12):
+            changed = list(words)
+            changed[rng.randrange(60)] = f"x{rng.randrange(4)}"
+            texts.append(" ".join(changed))
+    texts.append(texts[5])
+    sets = [frozenset(zip(w, w[1:])) for w in map(words_of, texts)]
+    alike = {frozenset(p) for p in combinations({s for s in sets if s}, 2) if 10 * len(p[0] & p[1]) >= 9 * len(p[0] | p[1])}
+    links, found = overlap_join.overlap_links(documents(spark, [(i, t, None, 1) for i, t in enumerate(texts)]), 2, 0.9)
+    rows = found.collect()
+    assert {r.doc: r.n_links for r in rows} == {i: sum(s in p for p in alike) for i, s in enumerate(sets)}
+    held = {r.node: sets[r.doc] for r in rows}
+    pairs = [frozenset((held[r.a], held[r.b])) for r in links.collect()]
+    assert len(pairs) == len(alike) and set(pairs) == alike
+
+
 def test_shared_passages_equal_comparing_windows(spark):
     rng = random.Random(4)
     items = [(i, prose(rng, 25)) for i in range(5)] + [(5, "Short one"), (6, "tiny"), (7, None), (8, "..."), (None, prose(rng, 12))]
