@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,47 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BY
             yield batch.slice(start)
 
 
+def byte_table(*ranges: tuple[int, int]) -> np.ndarray:
+    """Which of the 256 bytes lie in one of the inclusive ``ranges``."""
+    table = np.zeros(256, bool)
+    for low, high in ranges:
+        table[low : high + 1] = True
+    return table
+
+
+# ASCII letters, or letters and digits, with everything beyond ASCII.
+LETTERS = byte_table((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+LETTERS_AND_DIGITS = LETTERS | byte_table((0x30, 0x39))
+
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 32
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts end to end, and where each text begins (one
+    number more than texts). A null text has no bytes."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def terms_of(texts: pa.Array, members: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All maximal runs of the bytes in ``members``, A-Z in lower case, and how many
+    of them come before each text (one number more than texts). Bytes outside
+    ``members`` must be ASCII, so that no character is cut."""
+    data, offsets = text_bytes(texts)
+    inside = members[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = offsets[:-1][offsets[:-1] < len(data)]
+    first[begins] = inside[begins]
+    kept = LOWER[data[inside]]
+    starts = np.append((np.cumsum(inside) - 1)[first], len(kept)).astype(np.int64)
+    terms = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(kept)])
+    return terms, np.searchsorted(np.flatnonzero(first), offsets)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``, where
     ``component`` is the smallest node that can be reached.
