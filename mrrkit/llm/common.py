@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrkit.storage import checkpoint_path, checkpoint_root
@@ -17,6 +17,10 @@ from mrrkit.storage import checkpoint_path, checkpoint_root
 # Text that a Python worker handles at once; a longer text is handled alone.
 BATCH_BYTES = 8 << 20
 
+# Bits of one stored bitmap, and how many bitmaps a filter has at most (16 MB).
+BITMAP_BITS = 8 * 4096
+MAX_BITMAPS = 4096
+
 
 def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -38,6 +42,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def split_by_members(df: DataFrame, key: Column, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose ``key`` may be among those of ``members``, a
+    table with one column, and rows for which that is certainly not so.
+
+    Joins that only concern few rows of a large table need to shuffle no more than
+    the first part. ``members`` become a filter of 16 bits each that every task
+    gets. It has an upper size; beyond some 50 million members the first part grows
+    until it is the whole table. Keys must not be null.
+    """
+    wanted = members.count()
+    bitmaps = min(MAX_BITMAPS, 1 + 16 * wanted // BITMAP_BITS)
+
+    def place(k: Column) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(k, F.lit(7)), F.lit(bitmaps * BITMAP_BITS))
+        return F.floor(at / BITMAP_BITS).alias("_bitmap"), F.pmod(at, F.lit(BITMAP_BITS)).alias("_bit")
+
+    bits = members.select(*place(members[members.columns[0]])).groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    marked = df.select("*", *place(key)).join(F.broadcast(bits), "_bitmap", "left")  # at most 16 MB
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    possible = F.coalesce(F.getbit(byte, F.pmod("_bit", F.lit(8)).cast("int")) == 1, F.lit(False))
+    return tuple(marked.filter(side).select(*(marked[c] for c in df.columns)) for side in (possible, ~possible))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, cut so that ``column`` holds about
     ``limit`` bytes a piece, whatever the number of rows in a batch."""

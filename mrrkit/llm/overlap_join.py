@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from mrrkit.llm.common import connected_components, read_parquet_table, slices, stored
+from mrrkit.llm.common import connected_components, read_parquet_table, slices, split_by_members, stored
 from mrrkit.llm.repetition import split_words
 
 # Shingles that a task compares with as many others at once; each set counts for
@@ -45,6 +45,9 @@ CLASS_RATIO = 1.5
 # One in so many parts, and two more, can be left out by a set.
 SPARE_SHARE = 6
 
+# Sets that a task remembers, so as not to repeat their keys.
+REMEMBERED_SETS = 1_000_000
+
 # Weight of merging against probing when lists are divided into short and long.
 PROBE_WEIGHT = 0.05
 
@@ -159,18 +162,26 @@ def find_links(sets: list[np.ndarray], similarity: float, split: int | None = No
 
 def _sets(df: DataFrame, length: int, similarity: float) -> DataFrame:
     """``doc``, ``text_hash``, ``n_shingles``, ``node`` (hash of the set) and what
-    ``part_keys`` tells of the set."""
+    ``part_keys`` tells of the set. A task gives the keys of equal sets once, so a
+    large group of copies has as many rows with keys as tasks."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for piece in slices(batches, "text", 4 << 20):
+            if len(seen) > REMEMBERED_SETS:
+                seen.clear()
             found = list(shingle_sets(piece["text"], length))
             with np.errstate(over="ignore"):
                 nodes = [int(_mix(np.add.reduce(_mix(s + ODD), keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in found]
-            keys = [part_keys(s, similarity) for s in found]
+            keys = []
+            for node, own in zip(nodes, found):
+                keys.append(part_keys(none if node in seen else own, similarity))
+                seen.add(node)
             columns = [pa.array([len(s) for s in found], pa.int64()), pa.array(nodes, pa.int64())]
             columns += [pa.array([k[i] for k in keys], pa.list_(pa.int64())) for i in range(3)]
             yield pa.RecordBatch.from_arrays([piece["doc"], piece["text_hash"], *columns], schema.names)
 
+    none = np.empty(0, np.uint64)
     rows = df.select("doc", F.xxhash64("text").alias("text_hash"), "text")
     schema = rows.select("doc", "text_hash").schema.add("n_shingles", "long").add("node", "long")
     for name in ("part", "size_class", "spare"):
@@ -180,11 +191,12 @@ def _sets(df: DataFrame, length: int, similarity: float) -> DataFrame:
 
 def _suspect_pairs(sets: DataFrame) -> DataFrame:
     """``(a, b)``: pairs that join all sets that share a part which neither leaves out."""
-    distinct = sets.filter("node is not null").dropDuplicates(["node"])
-    keys = distinct.select("node", F.explode(F.arrays_zip("part", "size_class", "spare")).alias("key")).select("node", "key.*")
+    # Copies from several tasks count as holders of their own, which changes nothing
+    # but the order in which sets leave parts out, for all of them alike.
+    keys = sets.select("node", F.explode(F.arrays_zip("part", "size_class", "spare")).alias("key")).select("node", "key.*")
     shared = keys.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("part"))).filter("holders > 1")
     commonest = Window.partitionBy("node", "size_class").orderBy(F.desc("holders"), "part")
-    used = stored(shared.withColumn("turn", F.row_number().over(commonest)).filter("turn > spare").select("part", "node"), "shared-parts")
+    used = stored(shared.withColumn("turn", F.dense_rank().over(commonest)).filter("turn > spare").select("part", "node"), "shared-parts")
     first = used.groupBy("part").agg(F.min("node").alias("a"))
     return used.join(first, "part").filter("a <> node").select("a", F.col("node").alias("b")).distinct()
 
@@ -233,7 +245,7 @@ def _linked_sets(docs: DataFrame, length: int, similarity: float, every: bool =
     row_key = F.xxhash64("doc", "text_hash").alias("at")
     members = sets.select("node", "n_shingles", row_key).join(groups, "node").groupBy("node", "component", "n_shingles").agg(F.min("at").alias("at"))
     compared = stored(_block_pairs(members, similarity), "block-pairs")
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).select("doc", "text", row_key)
+    texts, _ = split_by_members(docs.withColumn("text_hash", F.xxhash64("text")).select("doc", "text", row_key), F.col("at"), compared.select("at"))
     texts = texts.join(compared.select("at").distinct(), "at", "left_semi").dropDuplicates(["at"])
     suspects = texts.select("at", "text").join(compared, "at").select("component", "one", "two", "block", "node", "text")
     links = stored(_block_links(suspects, length, similarity, every), "links")
@@ -271,14 +283,18 @@ def keep_one_each(df: DataFrame, length: int, similarity: float, key: str = "doc
     several texts under it the one with the smallest hash. Texts without words
     all stay. Columns are as they were."""
     found = stored(overlap_components(df, length, similarity, key, text), "overlap-groups").filter("group is not null")
-    first = found.groupBy("group").agg(F.min(F.struct("doc", "text_hash")).alias("first"))
-    others = found.join(first, "group").filter("not (struct(doc, text_hash) <=> first)").select("doc", "text_hash").distinct()
-    hashed = df.select(F.struct(*df.columns).alias("row"), df[key].alias("own_key"), F.xxhash64(df[text]).alias("own_hash"))
-    rest = hashed.join(others, F.expr("own_key <=> doc and own_hash = text_hash"), "left_anti")
+    shared = found.groupBy("group").agg(F.min(F.struct("doc", "text_hash")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rivals = stored(found.join(shared, "group").select("doc", "text_hash", F.expr("struct(doc, text_hash) <=> first").alias("stays")), "copies")
+    row_id = F.xxhash64("doc", "text_hash")
+    hashed = df.select(F.struct(*df.columns).alias("row"), df[key].alias("doc"), F.xxhash64(df[text]).alias("text_hash"))
+    # Rows without copies are passed on where they lie.
+    concerned, alone = split_by_members(hashed, row_id, rivals.select(row_id))
+    others = rivals.filter("not stays").select(F.col("doc").alias("of"), F.col("text_hash").alias("hash")).distinct()
+    rest = concerned.join(others, F.expr("doc <=> of and text_hash = hash"), "left_anti")
     # The same text can stand under one key several times.
     wordless = F.when(F.coalesce(F.col("row")[text], F.lit("")).rlike(r"[^ \t-\r]"), F.lit(0)).otherwise(F.monotonically_increasing_id())
-    single = rest.withColumn("turn", wordless).dropDuplicates(["own_key", "own_hash", "turn"])
-    return single.select(*(F.col("row").getField(c).alias(c) for c in df.columns))
+    single = rest.withColumn("turn", wordless).dropDuplicates(["doc", "text_hash", "turn"])
+    return single.select("row").union(alone.select("row")).select(*(F.col("row").getField(c).alias(c) for c in df.columns))
 
 
 def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
