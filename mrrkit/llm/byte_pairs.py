@@ -30,8 +30,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 LETTERS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Fragments that a worker remembers before it starts over.
-REMEMBERED_FRAGMENTS = 600_000
+# Memory for fragments that a worker remembers before it starts over, what each one
+# takes besides its bytes and ids, and the longest that is worth keeping.
+REMEMBERED_BYTES = 128 << 20
+ENTRY_BYTES = 170
+KEPT_BYTES = 64
 
 
 def byte_of_character() -> dict[str, int]:
@@ -43,15 +46,22 @@ def byte_of_character() -> dict[str, int]:
 
 
 class _Fragments(dict):
-    """Ids of each fragment, as little-endian 32-bit integers."""
+    """Ids of each fragment, as little-endian 32-bit integers. Long fragments hardly
+    ever repeat and are not kept."""
 
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
+        self.size = 0
 
     def __missing__(self, fragment: bytes) -> bytes:
         ids = np.array(self._encode(fragment.decode("utf-8")), "<u4").tobytes()
-        self[fragment] = ids
+        if len(fragment) <= KEPT_BYTES:
+            if self.size > REMEMBERED_BYTES:
+                self.clear()
+                self.size = 0
+            self[fragment] = ids
+            self.size += len(fragment) + len(ids) + ENTRY_BYTES
         return ids
 
 
@@ -109,8 +119,6 @@ class BytePairTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; the strings of added tokens count as those tokens."""
-        if len(self._ids) > REMEMBERED_FRAGMENTS:
-            self._ids.clear()
         parts = self._special.split(text) if self._special else [text]
         out = [
             np.array([self.special[p]], "<u4").tobytes() if i % 2 else self._encode_plain(p)

@@ -5,10 +5,12 @@ sketches merge, so a very common line is reduced to one small row in each task
 before anything is shuffled. Lines whose estimate lies near the threshold are
 counted exactly before a decision is made.
 
-The lines of a document that was copied to many sites stand on many sites too,
-but always in the same company. So a line has to stand next to as many different
-texts as well. What counts as such a text are the lines that are not shared
-themselves, nor begin or end like a shared one: copies often differ in some words.
+The lines of a page that was copied to many sites stand on many sites too, but
+always in the same company. So a line also has to stand next to as many different
+texts. What counts as such a text are the lines of a page that are not shared. A
+line with some changed words doesn't count either: it begins or ends like a shared
+line that is missing from the page. Pages without a line of their own are taken for
+copies of one page, whatever they hold.
 """
 
 from __future__ import annotations
@@ -63,37 +65,45 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return exact.select("line").union(sketches.filter(F.col("sites") > min_sites * (1 + NEAR)).select("line"))
 
 
-def _boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``(doc, shared)``: the hashes of each document's lines that are boilerplate,
-    given ``lines(doc, site, line, head, tail)``."""
+def _changed_lines(own: DataFrame, held: DataFrame) -> DataFrame:
+    """``(page, line)`` for lines in ``own`` with an end that more shared lines have than
+    stand on the page. ``held`` has the shared lines of each page."""
+    ends = lambda df: df.select("*", F.explode(F.array("head", "tail")).alias("end"))
+    known = stored(ends(held.select("line", "head", "tail").distinct()).groupBy("end").agg(F.count_distinct("line").alias("known")), "shared-ends")
+    alike = ends(own).join(known, "end").select("page", "line", "end", "known")
+    here = ends(held).groupBy("page", "end").agg(F.count_distinct("line").alias("here"))
+    return alike.join(here, ["page", "end"], "left").filter("known > coalesce(here, 0)").select("page", "line").distinct()
+
+
+def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """``line`` of every shared line that stands next to ``min_sites`` different texts,
+    given ``lines(page, site, line, head, tail)``. Repeated rows change nothing."""
     shared = stored(shared_lines(lines.select("line", "site"), min_sites), "shared-lines")
-    ends = stored(lines.join(shared, "line").select(F.explode(F.array("head", "tail")).alias("end")).distinct(), "shared-ends")
-    own = (
-        lines.join(shared, "line", "left_anti")
-        .join(ends.withColumnRenamed("end", "head"), "head", "left_anti")
-        .join(ends.withColumnRenamed("end", "tail"), "tail", "left_anti")
-    )
-    company = own.groupBy("doc", "site").agg(F.bit_xor("line").alias("company")).withColumnsRenamed({"doc": "of", "site": "on"})
-    held = stored(lines.join(shared, "line").select("doc", "site", "line").distinct(), "shared-places")
-    # Documents without a line of their own all keep the same company.
-    beside = held.join(company, F.expr("doc <=> of and site <=> on"), "left").select("line", F.coalesce("company", F.lit(0)).alias("company"))
-    spread = beside.distinct().groupBy("line").count().filter(F.col("count") >= min_sites).select("line")
-    return held.join(spread, "line").groupBy("doc").agg(F.collect_set("line").alias("shared"))
+    held = stored(lines.join(shared, "line").select("page", "line", "head", "tail").distinct(), "shared-places")
+    # Other pages have no part in the decision.
+    own = lines.join(shared, "line", "left_anti").select("page", "line", "head", "tail")
+    own = stored(own.join(held.select("page").distinct(), "page", "left_semi").distinct(), "own-lines")
+    company = own.join(_changed_lines(own, held), ["page", "line"], "left_anti").groupBy("page").agg(F.bit_xor("line").alias("company"))
+    beside = held.join(company, "page", "left").select("line", F.coalesce("company", F.lit(0)).alias("company"))
+    return beside.distinct().groupBy("line").count().filter(F.col("count") >= min_sites).select("line")
 
 
 def remove_shared_lines(df: DataFrame, min_sites: int = MIN_SITES, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
     """``df`` without the lines that stand on ``min_sites`` sites or more, next to
     as many different texts.
 
-    They go whatever their share of a text, which may be left empty. Other lines
-    and their line breaks are untouched; so are null texts, and no row is
-    dropped. A column ``n_removed`` counts the lines taken out of each text.
+    They go whatever their share of a text, which may be left empty, and also from
+    pages that hold nothing else. A line that stands on such pages alone stays.
+    Other lines and their line breaks are untouched; so are null texts, and no row
+    is dropped. Rows without a site count for no site. A repeated row is treated
+    like the first. A column ``n_removed`` counts the lines taken out of each text.
     """
-    keys = F.explode(F.transform(F.split(F.col(text), "\n"), _line_keys)).alias("keys")
-    rows = df.select(F.col(key).alias("doc"), F.col(site).cast("string").alias("site"), keys)
-    lines = stored(rows.select("doc", "site", "keys.*").filter("line is not null"), "lines")
+    keys = F.explode(F.array_distinct(F.transform(F.split(F.col(text), "\n"), _line_keys))).alias("keys")
+    on = F.col(site).cast("string")
+    rows = df.select(F.col(key).alias("doc"), on.alias("site"), F.xxhash64(on, F.col(text)).alias("page"), keys)
+    lines = stored(rows.select("doc", "site", "page", "keys.*").filter("line is not null"), "lines")
     # By key alone: rows that share a key share the list, which is still one of shared lines.
-    found = _boilerplate(lines, min_sites)
+    found = lines.join(boilerplate_lines(lines, min_sites), "line").groupBy("doc").agg(F.collect_set("line").alias("shared"))
 
     kept = [c for c in df.columns if c != "n_removed"]
     joined = df.select(F.struct(*kept).alias("row")).join(found, F.col(f"row.`{key}`").eqNullSafe(F.col("doc")), "left")
