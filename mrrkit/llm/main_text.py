@@ -16,6 +16,7 @@ import html as entities
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ from mrrkit.llm.common import read_parquet_table, slices
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S
 )
+# For pages with a quote that is never closed, where tags end at the next bracket.
+LOOSE_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+TAG_START = re.compile("<[a-zA-Z/!?]")
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""")
 
 # Elements whose content is not markup, up to their own end tag.
@@ -45,6 +49,8 @@ UNWANTED_NAMES = set(
 )
 # Names that begin so are those of readers' comments, which can be longer than the article.
 COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?![a-z])")
+# Elements around a paragraph that get a share of its points.
+STEPS = 30
 # What a point counts for inside an element with such a name.
 NAMED_WEIGHT = 0.5
 # A page's header is left out; an article's own holds its title.
@@ -55,23 +61,23 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "wanted", "article", "link", "points", "length", "linked", "named")
+    __slots__ = ("tag", "parent", "wanted", "article", "link", "points", "length", "linked", "named", "inside_named", "held", "fits", "branch")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str = ""):
-        self.tag, self.parent, self.points, self.length, self.linked = tag, parent, 0.0, 0, 0
+        self.tag, self.parent, self.points, self.length, self.linked, self.held = tag, parent, 0.0, 0, 0, 0.0
         above = parent or self
         self.article = tag in ("article", "main") or (parent is not None and above.article)
         self.link = tag == "a" or (parent is not None and above.link)
-        # This element and those around it whose names speak against them.
-        self.named: tuple[_Element, ...] = above.named if parent else ()
+        self.named, self.fits, self.branch = False, True, None
         self.wanted = (parent is None or above.wanted) and not self._unwanted(attributes)
+        # Whether the name of this element, or of one around it, speaks against it.
+        self.inside_named = self.named or (parent is not None and above.inside_named)
 
     def _unwanted(self, attributes: str) -> bool:
         if self.tag in UNWANTED or (self.tag in HEADERS and not self.article):
             return True
         if not attributes.strip() or self.tag in ("html", "body", "main"):
             return False
-        named = False
         for name, a, b, c, hidden in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), (a or b or c).lower()
             if hidden or name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
@@ -81,9 +87,7 @@ class _Element:
                 if words & UNWANTED_NAMES or (words & HEADERS and not self.article):
                     if name == "role" or self.tag in INLINE or COMMENTS.search(value):
                         return True
-                    named = True
-        if named:
-            self.named = (*self.named, self)
+                    self.named = True
         return False
 
     def around(self) -> Iterator[_Element]:
@@ -93,9 +97,27 @@ class _Element:
             at = at.parent
 
 
-def _blocks(page: str) -> list[tuple[_Element, str]]:
-    """Texts of the wanted blocks in page order, each with its element."""
-    at, found, texts, linked, end = _Element("html", None), [], [], 0, 0
+def _tags(page: str) -> Iterator[re.Match]:
+    """Tags and comments in page order. The next place to look at can be sent in."""
+    last, markup, at = page.rfind(">"), MARKUP, 0
+    while start := TAG_START.search(page, at):
+        at = start.end()
+        if start.start() > last and not page.startswith("<!--", start.start()):
+            continue
+        tag = markup.match(page, start.start())
+        if tag is None and markup is MARKUP:
+            markup = LOOSE_MARKUP
+            tag = markup.match(page, start.start())
+        if tag:
+            at = (yield tag) or tag.end()
+
+
+def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
+    """All elements, each after its parent, and the texts of the wanted blocks in page
+    order, each with its element."""
+    at = _Element("html", None)
+    elements, open_tags = [at], Counter()
+    found, texts, linked, end = [], [], 0, 0
 
     def close_block() -> None:
         nonlocal texts, linked
@@ -116,17 +138,23 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
             texts.append(text)
             linked += len(text) if at.link else 0
 
-    def opened(tags: set[str], barrier: set[str]) -> _Element | None:
+    def leave(tags: set[str], barrier: set[str]) -> bool:
+        """Closes the nearest open element of ``tags``, and what is open inside it."""
+        nonlocal at
         e = at
-        while e.parent:
+        while e.parent and any(open_tags[t] for t in tags):
             if e.tag in tags:
-                return e
+                while at is not e.parent:
+                    open_tags[at.tag] -= 1
+                    at = at.parent
+                return True
             if e.tag in barrier:
-                return None
+                return False
             e = e.parent
-        return None
+        return False
 
-    tag = MARKUP.search(page)
+    tags = _tags(page)
+    tag = next(tags, None)
     while tag:
         say(page[end : tag.start()])
         end = tag.end()
@@ -136,79 +164,90 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
         elif name and tag[1]:
             if name not in INLINE:
                 close_block()
-            if e := opened({name}, {"table"} if name in ("li", "p", "div") else set()):
-                at = e.parent
+            leave({name}, {"table"} if name in ("li", "p", "div") else set())
         elif name in RAW:
             close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, end)
             end = close.end() if close else len(page)
         elif name:
             if name not in INLINE:
                 close_block()
-                if e := opened({"p"}, {"table", "td", "button"}) or opened(CLOSES.get(name, set()), {"ul", "ol", "dl", "table"}):
-                    at = e.parent
+                leave({"p"}, {"table", "td", "button"}) or leave(CLOSES.get(name, set()), {"ul", "ol", "dl", "table"})
             if name not in VOID:
                 at = _Element(name, at, tag[3])
-        tag = MARKUP.search(page, end)
+                elements.append(at)
+                open_tags[name] += 1
+        try:
+            tag = tags.send(end)
+        except StopIteration:
+            break
     say(page[end:])
     close_block()
-    return found
+    return elements, found
 
 
 def _points(text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
-def _without_surroundings(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+def _without_surroundings(elements: list[_Element], blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
     """``blocks`` without those in elements whose names speak against them, but
     for articles and elements with most of the points, links not counted."""
-    if not any(e.named for e, _ in blocks):
+    if not any(e.inside_named for e, _ in blocks):
         return blocks
-    total, held = 0.0, Counter()
+    total = 0.0
     for element, text in blocks:
         points = _points(text) * (1 - min(1, element.linked / max(element.length, 1)))
         total += points
-        for e in element.named:
-            held[e] += points
-    return [(e, text) for e, text in blocks if all(n.tag == "article" or 2 * held[n] > total for n in e.named)]
+        element.held += points
+    for e in reversed(elements[1:]):
+        e.parent.held += e.held
+    for e in elements[1:]:
+        e.fits = e.parent.fits and (not e.named or e.tag == "article" or 2 * e.held > total)
+    return [(e, text) for e, text in blocks if e.fits]
 
 
 def extract_main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, white space inside a
     block as one space, joined by one space. A page without any text outside
-    menus, notices and the like gives an empty text."""
-    blocks = _without_surroundings(_blocks(page or ""))
+    menus, notices and the like gives an empty text. Time grows in proportion to
+    the page, however its tags are nested or left open."""
+    elements, blocks = _blocks(page or "")
+    blocks = _without_surroundings(elements, blocks)
     if not blocks:
         return ""
-    scored: dict[_Element, None] = {}
+    for e in elements:
+        e.length = 0
     for element, text in blocks:
-        points = _points(text) * (NAMED_WEIGHT if element.named else 1)
-        homes = [*([] if element.tag in PARAGRAPHS else [element]), *element.around()]
+        element.length += len(text)
+        points = _points(text) * (NAMED_WEIGHT if element.inside_named else 1)
+        homes = [*([] if element.tag in PARAGRAPHS else [element]), *islice(element.around(), STEPS)]
         for step, e in enumerate(homes):
             e.points += points / (1, 2, 6)[step] if step < 3 else points / (3 * step)
-            scored[e] = None
-        for e in element.around():
-            e.length += len(text)
-    for element in {id(e): e for e, _ in blocks}.values():
-        for e in element.around():
-            e.linked += element.linked
-    for e in scored:
+    kept = {id(e) for e, _ in blocks}
+    for e in elements:
+        e.linked = e.linked if id(e) in kept else 0
+    for e in reversed(elements[1:]):
+        e.parent.length += e.length
+        e.parent.linked += e.linked
+    for e in elements:
         e.points *= 1 - min(1, e.linked / max(e.length, 1))
-    best = max(scored, key=lambda e: e.points)
-    named = best.named
+    best = max(elements, key=lambda e: e.points)
+    named = {id(e) for e in [best, *best.around()] if e.named}
     # Parts of one article belong together.
     best = next((e for e in reversed([best, *best.around()]) if e.tag == "article"), best)
-
-    def beside(e: _Element, text: str) -> bool:
-        chain = [e, *e.around()]
-        child = next((c for c in chain if c.parent is best.parent), None)
-        if child is None or best.parent is None:
-            return False
+    # The part of the page beside the best element, or that element, that each lies in.
+    for e in elements:
+        e.fits = (e.parent is None or e.parent.fits) and (not e.named or id(e) in named)
+        e.branch = e if e is best or (e.parent and e.parent is best.parent) else e.parent and e.parent.branch
+
+    def belongs(e: _Element, text: str) -> bool:
+        child = e.branch
+        if child is best or child is None:
+            return child is best
         reads = child.tag in PARAGRAPHS and (child.tag[0] == "h" or len(text) > 80) and child.linked < 0.25 * max(child.length, 1)
         return child.points >= 0.2 * best.points or reads
 
-    own = [(e, text) for e, text in blocks if all(n in named for n in e.named)]
-    kept = [text for e, text in own if e is best or any(a is best for a in e.around()) or beside(e, text)]
-    return " ".join(kept)
+    return " ".join(text for e, text in blocks if e.fits and belongs(e, text))
 
 
 def with_main_text(df: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -16,24 +16,63 @@ from pyspark.sql import functions as F
 
 from mrrkit.llm.common import read_parquet_table, stored
 
-# Rows that a task puts in order at once within a shard.
+# Rows, and bytes in them, that a task puts in order at once within a shard.
 BLOCK_ROWS = 100_000
+BLOCK_BYTES = 64 << 20
+
+# Rows from which on numpy draws no hypergeometric numbers.
+NUMPY_ROWS = 1_000_000_000
 
 # Bits of a generated id that number the rows of one partition.
 ROW_NUMBER = (1 << 33) - 1
 
 
+def _draw(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` rows drawn from ``good + bad`` are good. The chances of all
+    numbers within 14 deviations follow from each other by their ratios."""
+    total = good + bad
+    spread = 14 * (n * good / total * (bad / total) * (total - n) / max(1, total - 1)) ** 0.5 + 10
+    mean = n * good // total
+    k = np.arange(max(0, n - bad, mean - int(spread)), min(n, good, mean + int(spread)) + 1, dtype=np.float64)
+    ratios = np.log((good - k[:-1]) * (n - k[:-1])) - np.log((k[:-1] + 1) * (bad - n + k[:-1] + 1))
+    chance = np.concatenate([[0.0], np.cumsum(ratios)])
+    below = np.cumsum(np.exp(chance - chance.max()))
+    return int(k[np.searchsorted(below, rng.random() * below[-1], "right")])
+
+
+def _draw_line(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
+    """How ``n`` rows spread over shards that have ``room`` for all rows."""
+    if room.sum() < NUMPY_ROWS:
+        return rng.multivariate_hypergeometric(room, n, method="marginals")
+    line, rest = [], int(room.sum())
+    for places in room.tolist():
+        rest -= places
+        line.append(_draw(rng, places, rest, n) if n and places else 0)
+        n -= line[-1]
+    return np.array(line, np.int64)
+
+
 def communication_matrix(sizes: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows from each partition to each shard. Lines add up to ``sizes``, and
-    columns to shard sizes that are at most one apart."""
+    columns to shard sizes that are at most one apart.
+
+    Partitions are halved until their rows are few enough for numpy; each half
+    first draws its share of every shard as a whole."""
     rng = np.random.default_rng(seed)
     total = sum(sizes)
-    room = np.array([total // shards + (i < total % shards) for i in range(shards)], np.int64)
-    lines = []
-    for size in sizes:
-        lines.append(rng.multivariate_hypergeometric(room, size, method="marginals"))
-        room = room - lines[-1]
-    return np.array(lines, np.int64).reshape(len(sizes), shards)
+    out = np.zeros((len(sizes), shards), np.int64)
+    open_ = [(0, len(sizes), np.array([total // shards + (i < total % shards) for i in range(shards)], np.int64))]
+    while open_:
+        low, high, room = open_.pop()
+        if high - low > 1 and room.sum() >= NUMPY_ROWS:
+            half = (low + high) // 2
+            first = _draw_line(rng, room, sum(sizes[low:half]))
+            open_ += [(half, high, room - first), (low, half, first)]
+            continue
+        for i in range(low, high):
+            out[i] = _draw_line(rng, room, sizes[i])
+            room = room - out[i]
+    return out
 
 
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -50,7 +89,10 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     given = df.select(row.alias("row"), F.monotonically_increasing_id().alias("id"))
     mixed = given.sortWithinPartitions(F.xxhash64("id", F.lit(seed)), "id")
     rows = stored(mixed.select("row", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("id")), "unshuffled")
-    sizes = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+    texts = [f.name for f in df.schema if f.name in kept and f.dataType.typeName() in ("string", "binary")]
+    length = sum((F.coalesce(F.octet_length(F.col("row")[c]), F.lit(0)) for c in texts), F.lit(0).cast("long"))
+    found = rows.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.sum(length).alias("bytes")).collect()
+    sizes, n_bytes = {r["part"]: r["rows"] for r in found}, sum(r["bytes"] for r in found)
     parts = sorted(sizes)
     matrix = communication_matrix([sizes[p] for p in parts], shards, seed)
     ends = np.cumsum(matrix, axis=1).tolist()
@@ -59,7 +101,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     turn = F.col("id").bitwiseAND(F.lit(ROW_NUMBER))
     dealt = rows.join(F.broadcast(deal), "part").withColumn("shard", F.size(F.filter("ends", lambda e: e <= turn)))
     # A shard is ordered in blocks of neighbouring random keys.
-    blocks = max(1, -(-sum(sizes.values()) // (shards * BLOCK_ROWS)))
+    blocks = max(1, -(-sum(sizes.values()) // (shards * BLOCK_ROWS)), -(-n_bytes // (shards * BLOCK_BYTES)))
     key = F.xxhash64("id", F.lit(seed + 1))
     dealt = dealt.select("row", "id", "shard", key.alias("key"), F.pmod(F.shiftrightunsigned(key, 20), F.lit(blocks)).alias("block"))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
