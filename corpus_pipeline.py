@@ -2,7 +2,8 @@
 
 Each stage works on the rows that the one before it kept. Stages before the last
 return the columns of ``documents``; between stages the rows are stored, so an
-executor that is lost costs a re-read and not the stages before.
+executor that is lost costs a re-read and not the stages before. Every stage takes an
+empty table and passes it on.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ COPY_SIMILARITY = 0.8
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts in no recognisable language and fills in missing labels."""
+    """Drops texts in no recognisable language and fills in missing labels.
+
+    Null and empty texts, and those without letters, go. Equal texts get equal
+    labels, so repeated rows stay or go together. An existing label is kept."""
     row = docs.select(F.struct(*docs.columns).alias("row"), "text")
     labelled = label_languages(row, training_rows(docs))
     kept = labelled.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
@@ -35,24 +39,28 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes out lines that many sites share."""
+    """Takes out lines that many sites share. All rows stay, repeated ones too, even
+    if nothing is left of a text; rows without a source count for no site."""
     cleaned = remove_shared_lines(docs)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return cleaned.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
+    """Keeps one document of each group of near copies, that with the smallest key, and
+    one of repeated rows. Null texts and texts without words are copies of nothing."""
     return keep_one_each(docs, SHINGLE_WORDS, COPY_SIMILARITY)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
+    """Drops documents that hold a passage of the benchmark. Texts and items that are
+    null or empty match nothing; repeated rows stay or go together."""
     return remove_contaminated(docs, read_parquet_table(spark, data_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document that is left."""
+    """Token ids of every document that is left, repeated rows included. A null or empty
+    text has no ids."""
     ids = encode_texts(docs.select("doc_id", "lang", "source", "text"), tokenizer_source())
     return ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
