@@ -21,6 +21,7 @@ from mrrkit.functions.months import (
     calendar_months,
     month_end_epoch_seconds,
     month_start,
+    month_text,
     shift_month,
 )
 from mrrkit.functions.rounding import ratio, round_ratio
@@ -452,3 +453,31 @@ def quick_ratio(e: DataFrame) -> DataFrame:
         lost.cast("long").alias("lost_mrr"),
         ratio(gained, lost).alias("quick_ratio"),
     ).orderBy("month")
+
+
+def mrr_restatements(e: DataFrame) -> DataFrame:
+    """Each month's MRR as it was known at the end of every later month.
+
+    A row is known from the calendar month (UTC) in which it was loaded. One row per
+    ledger month and later month up to that of the last load: ``total_mrr`` as known
+    then, ``restated_mrr`` its change from the month before (null at first), and
+    ``complete_share`` its part of what is known at last (null if that is 0).
+    """
+    loaded = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    last = e.agg(F.max(loaded).alias("day")).select(month_text("day")).scalar()
+    known = F.greatest(month_text(loaded), shift_month("month", 1))
+    news = e.distinct().groupBy("month", known.alias("as_of")).agg(F.sum("mrr").cast("long").alias("news"))
+    # From here on, one row for two months.
+    grid = news.select("month", shift_month("month", 1).alias("first"), last.alias("last")).distinct().where("first <= last")
+    grid = grid.select("month", F.explode(calendar_months(F.col("first"), F.col("last"))).alias("as_of"))
+    by_month = Window.partitionBy("month").orderBy("as_of")
+    total = F.sum(F.coalesce("news", F.lit(0))).over(by_month).cast("long")
+    totals = grid.join(news, on=["month", "as_of"], how="left").select("month", "as_of", total.alias("total_mrr"))
+    final = F.last("total_mrr").over(by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return totals.select(
+        "month",
+        "as_of",
+        "total_mrr",
+        (F.col("total_mrr") - F.lag("total_mrr").over(by_month)).alias("restated_mrr"),
+        ratio(F.col("total_mrr"), final).alias("complete_share"),
+    ).orderBy("month", "as_of")

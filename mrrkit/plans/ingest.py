@@ -36,7 +36,7 @@ def ledger_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     # rows with their copy counts are checkpointed, then written twice over.
     checkpoint_root(spark)
     counted = ingest.counted_rows(t.mrr_events).checkpoint()
-    counted.drop("_copies").write.mode("overwrite").partitionBy("month").parquet(clean_path)
+    counted.drop("_copies").hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(clean_path)
     ingest.violations_of_counted(counted).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.schema("customer_id string, month string, rule string").parquet(quarantine_path)
 

@@ -4,6 +4,7 @@ scores or inspects it."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -36,16 +37,10 @@ def split_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.parquet(path)
 
 
-def load_or_fit(
-    spark: SparkSession,
-    data_dir: str,
-    params: model.GbtParams = model.GbtParams(),
-    output_dir: str | None = None,
+def stored_model(
+    spark: SparkSession, root: str, train: Callable[[], DataFrame], params: model.GbtParams
 ) -> GBTClassificationModel:
-    """The stored model for the present customer table and these parameters,
-    fitted on the training split and saved first if there is none."""
-    tag = source_tag(_customers_version(spark, data_dir), repr(sorted(asdict(params).items())))
-    root = table_path(spark, f"churn_model_{tag}", output_dir)
+    """The model kept under ``root``; the first call fits it to ``train()`` and saves it."""
     if root in _loaded:
         return _loaded[root]
     # A model's trees are written last.
@@ -54,13 +49,27 @@ def load_or_fit(
         fitted = GBTClassificationModel.load(path)
     else:
         checkpoint_root(spark)  # boosting checkpoints its running predictions there
-        train = model.model_input(split_features(spark, data_dir, output_dir).where(~F.col("is_test")))
-        fitted = model.fit_churn_model(train, params)
+        fitted = model.fit_churn_model(train(), params)
         fitted.save(new_version(root))
     _loaded[root] = fitted
     return fitted
 
 
+def load_or_fit(
+    spark: SparkSession,
+    data_dir: str,
+    params: model.GbtParams = model.GbtParams(),
+    output_dir: str | None = None,
+) -> GBTClassificationModel:
+    """The stored model for the present customer table and these parameters,
+    fitted on the training split and saved first if there is none."""
+    tag = source_tag(_customers_version(spark, data_dir), repr(sorted(asdict(params).items())))
+    root = table_path(spark, f"churn_model_{tag}", output_dir)
+    return stored_model(
+        spark, root, lambda: model.model_input(split_features(spark, data_dir, output_dir).where(~F.col("is_test"))), params
+    )
+
+
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.encode_categoricals(Inputs(spark, data_dir).customers)
 

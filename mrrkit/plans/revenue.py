@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import revenue
+from mrrkit.operators import revenue, spells
 from mrrkit.plans.inputs import Inputs
+from mrrkit.storage import new_version, source_tag, table_path
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +95,17 @@ def next_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arpa_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.arpa_trend(_ledger(spark, data_dir))
+
+
+def mrr_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.mrr_restatements(_ledger(spark, data_dir))
+
+
+def subscription_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every customer's runs of paid months, and beside them the share of ended
+    runs that were followed by another; return the runs."""
+    path = new_version(table_path(spark, f"subscription_spells_{source_tag(data_dir)}", output_dir))
+    spells.subscription_spells(_ledger(spark, data_dir)).write.parquet(f"{path}/spells")
+    found = spark.read.parquet(f"{path}/spells")
+    spells.return_share(found).write.parquet(f"{path}/return_share")
+    return found

@@ -63,15 +63,27 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def data_version(spark: SparkSession, path: str) -> str:
-    """Short tag that changes with the name, size or time of any file of a table."""
+def _data_files(spark: SparkSession, path: str) -> list[tuple[int, str, int]]:
+    """Time, path and size of every file of a table."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     listing = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
     files = []
     while listing.hasNext():
         f = listing.next()
-        files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return source_tag(path, *sorted(files))
+        if not f.getPath().getName().startswith(("_", ".")):
+            files.append((f.getModificationTime(), str(f.getPath()), f.getLen()))
+    return sorted(files)
+
+
+def data_version(spark: SparkSession, path: str) -> str:
+    """Short tag that changes with the name, size or time of any file of a table."""
+    return source_tag(path, *map(str, _data_files(spark, path)))
+
+
+def data_origin(spark: SparkSession, path: str) -> str:
+    """Short tag that changes when a table is replaced, but not when files are added:
+    it names the oldest file."""
+    return source_tag(path, *map(str, _data_files(spark, path)[:1]))
 
 
 def new_version(root: str) -> str:
@@ -79,13 +91,23 @@ def new_version(root: str) -> str:
     return _join(root, uuid.uuid4().hex)
 
 
-def finished_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+def next_version(spark: SparkSession, root: str) -> str:
+    """Like :func:`new_version`, but its name sorts after those of all folders there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    last = max((int(n[:10]) for n in names if n[:10].isdigit()), default=0)
+    return _join(root, f"{last + 1:010d}-{uuid.uuid4().hex}")
+
+
+def finished_version(spark: SparkSession, root: str, marker: str = "_SUCCESS", newest: bool = False) -> str | None:
     """A completely written folder below ``root``, or None. Jobs that start
-    together may write several equal ones; none is ever replaced."""
+    together may write several equal ones; none is ever replaced. With ``newest``,
+    the last of those that :func:`next_version` named."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+    names = sorted((s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()), reverse=newest)
     done = (n for n in names if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_join(root, n, marker))))
     return next((_join(root, n) for n in done), None)

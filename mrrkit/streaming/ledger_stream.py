@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from mrrkit.operators.revenue import mrr_summary
 from mrrkit.schemas import MRR_EVENTS
-from mrrkit.storage import is_directory, source_tag, table_path
+from mrrkit.storage import data_origin, is_directory, table_path
 
 SUMMARY_SUMS = ("recurring_mrr", "new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "total_mrr")
 
@@ -75,14 +75,16 @@ class LedgerTable:
         new, old = batch.distinct(), self.earlier(spark, batch_id, months)
         if old is not None:
             new = new.alias("new").join(old.alias("old"), _same(self.columns), "left_anti")
-        new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(
+        # One month's rows meet in few tasks, so that they make few files.
+        new.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(
             f"{self.path}/batch_id={batch_id}"
         )
         batch.unpersist()
         return months
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+    """Give every load that is available to ``handler``, batch by batch, and stop."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -91,7 +93,7 @@ def run_dedup(spark: SparkSession, source_path: str, sink_path: str, max_files_p
     """Process every load available in ``source_path`` into ``sink_path``, stop
     and return the stored rows. Rerunning resumes after the loads processed."""
     table = LedgerTable(sink_path)
-    _run(ledger_source(spark, source_path, max_files_per_trigger), lambda b, i: table.add(b, i) and None, f"{sink_path}/_checkpoint")
+    run_batches(ledger_source(spark, source_path, max_files_per_trigger), lambda b, i: table.add(b, i) and None, f"{sink_path}/_checkpoint")
     if not is_directory(spark, f"{sink_path}/batch_id=0"):
         return spark.createDataFrame([], MRR_EVENTS)
     return spark.read.schema(MRR_EVENTS).parquet(sink_path).select(*table.columns)
@@ -99,9 +101,10 @@ def run_dedup(spark: SparkSession, source_path: str, sink_path: str, max_files_p
 
 def ledger_stream_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream ``mrr_events`` of ``data_dir`` into a de-duplicated table and
-    return the table's rows."""
+    return the table's rows. Files that are added later add their rows; if the
+    table was replaced, another target starts from its first load."""
     source = f"{data_dir.rstrip('/')}/mrr_events.parquet"
-    return run_dedup(spark, source, table_path(spark, f"mrr_events_dedup_{source_tag(source)}", output_dir))
+    return run_dedup(spark, source, table_path(spark, f"mrr_events_dedup_{data_origin(spark, source)}", output_dir))
 
 
 class MonthlySummaryUpdater:
@@ -137,13 +140,14 @@ def run_summary(spark: SparkSession, source_path: str, state_dir: str, max_files
     """Fold every available load into the summary kept under ``state_dir``,
     stop and return the summary."""
     updater = MonthlySummaryUpdater(state_dir)
-    _run(ledger_source(spark, source_path, max_files_per_trigger), updater, f"{state_dir}/_checkpoint")
+    run_batches(ledger_source(spark, source_path, max_files_per_trigger), updater, f"{state_dir}/_checkpoint")
     return current_summary(spark, updater.increments_path)
 
 
 def mrr_summary_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream ``mrr_events`` of ``data_dir`` into the monthly summary and
-    return the summary as it stands when the available loads are processed."""
+    return the summary as it stands when the available loads are processed. A
+    table that was replaced has a summary of its own."""
     source = f"{data_dir.rstrip('/')}/mrr_events.parquet"
-    state_dir = table_path(spark, f"mrr_summary_stream_{source_tag(source)}", output_dir)
+    state_dir = table_path(spark, f"mrr_summary_stream_{data_origin(spark, source)}", output_dir)
     return run_summary(spark, source, state_dir).orderBy("month")

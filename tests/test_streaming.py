@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from mrrkit.operators import revenue
+from mrrkit.operators import revenue, spells
 from mrrkit.plans.inputs import Inputs
-from mrrkit.streaming import ledger_stream
+from mrrkit.streaming import ledger_stream, silent_customers
 
 from tests.conftest import assert_same_rows, table_dir
 
@@ -64,3 +65,34 @@ def test_summary_stream_updates_late_months_once(spark, scratch):
     expected = revenue.mrr_summary(events)
     assert set(got.columns) == set(expected.columns)
     assert_same_rows(got.select(*expected.columns).collect(), expected.collect(), expected.columns)
+
+
+def test_streams_follow_a_replaced_table(spark, scratch):
+    events, out = Inputs(spark, table_dir("sf0.001")).mrr_events, str(scratch / "replaced-out")
+    folder = scratch / "replaced"
+    for rows in (events.where("month < '2022-06'"), events.where("month >= '2022-04'")):
+        land(rows, scratch, folder, "mrr_events")
+        stored = ledger_stream.ledger_stream_dedup(spark, str(folder), out)
+        assert Counter(map(tuple, stored.select(*events.columns).collect())) == distinct(rows)
+        expected = revenue.mrr_summary(rows)
+        found = ledger_stream.mrr_summary_stream(spark, str(folder), out)
+        assert_same_rows(found.select(*expected.columns).collect(), expected.collect(), expected.columns)
+
+
+def test_silence_is_reported_when_its_deadline_has_passed(spark, scratch):
+    events, early, late = loads(spark)
+    landing, state = scratch / "landing-silent", str(scratch / "silent-state")
+    seen = None
+    # Newest loads first, with restarts, while time goes on.
+    for i, df in enumerate([*late, *early]):
+        land(df, scratch, landing, f"load-{i}")
+        now = dt.datetime(2023 + i // 2, 6, 15, tzinfo=dt.timezone.utc)
+        found = silent_customers.run_silence_reports(spark, str(landing), state, now, max_files_per_trigger=1)
+        seen = df if seen is None else seen.union(df)
+        passed = spells.deadline_seconds("month") < int(now.timestamp())
+        expected = spells.silent_customers(seen).where(passed).select(*found.columns)
+        assert_same_rows(found.collect(), expected.collect(), found.columns)
+    # No new load, but the last deadlines pass.
+    final = silent_customers.run_silence_reports(spark, str(landing), state)
+    assert_same_rows(final.collect(), spells.silent_customers(events).select(*final.columns).collect(), final.columns)
+    assert final.where("arrived_at is not null").count() and final.where("arrived_at is null").count()
