@@ -10,6 +10,7 @@ whole score distribution through one task.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -208,3 +209,23 @@ def top_risk_customers(
     active = unique_customers(c, "churned", "plan", "mrr").where(F.col("churned") == 0).select("customer_id", "plan", "mrr")
     joined = scores.select("customer_id", score).join(active, on="customer_id", how="inner")
     return rank_top(joined, score, k).select("rank", "customer_id", "plan", "mrr", score)
+
+
+def fit_calibration(scored: DataFrame, label: str = "churned", score: str = "churn_probability") -> IsotonicRegressionModel:
+    """The function of the score that never falls and lies closest to the labels (least
+    squares). It is fitted to one row per distinct score."""
+    points = scored.groupBy(F.col(score).alias("score")).agg(F.avg(label).alias("rate"), F.count(F.lit(1)).cast("double").alias("n"))
+    return IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="n", predictionCol="calibrated_probability").fit(points)
+
+
+def calibrate(model: IsotonicRegressionModel, scored: DataFrame, score: str = "churn_probability") -> DataFrame:
+    """``scored`` with ``calibrated_probability``."""
+    return model.setFeaturesCol(score).transform(scored)
+
+
+def calibration_error(scored: DataFrame, score: str, label: str = "churned", bins: int = 10) -> DataFrame:
+    """Mean distance between the average score and the share of label 1, over ``bins``
+    equal ranges of the score weighted by their rows."""
+    place = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1))
+    ranges = scored.groupBy(place.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.abs(F.avg(score) - F.avg(label)).alias("gap"))
+    return ranges.agg((F.sum(F.col("n") * F.col("gap")) / F.sum("n")).alias("error"))

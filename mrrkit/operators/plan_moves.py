@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,3 +90,77 @@ def mrr_change_causes(ledger: DataFrame) -> DataFrame:
         total(~moved, change).alias("seat_expansion_mrr"),
         total(~moved, -change).alias("seat_contraction_mrr"),
     )
+
+
+def plan_transitions(c: DataFrame, plan_changes: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """Over all paid months before that of ``as_of``: ``customers`` per plan and plan of
+    the month after, ``to_plan``, which is null for those who no longer pay then."""
+    start, end = run_bounds(as_of)
+    last = F.when(F.col("churn_date").isNull(), end).otherwise(F.add_months(end, -1))
+    runs = _with_changes(unique_customers(c, "signup_date", "churn_date", "plan"), plan_changes).where(start <= last)
+    months = runs.select("plan", "_changes", last.alias("_last"), F.explode(F.sequence(start, last, F.expr("interval 1 month"))).alias("_month_dt"))
+    month = month_text("_month_dt")
+    to_plan = F.when(F.col("_month_dt") < F.col("_last"), _plan_in(shift_month(month, 1)))
+    known = months.where(month < F.lit(f"{as_of:%Y-%m}"))
+    return known.select(_plan_in(month).alias("from_plan"), to_plan.alias("to_plan")).groupBy("from_plan", "to_plan").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def paying_now(c: DataFrame, plan_changes: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """Customers paying in the month of ``as_of`` and their mean MRR, per plan in force."""
+    start, end = run_bounds(as_of)
+    last = F.when(F.col("churn_date").isNull(), end).otherwise(F.add_months(end, -1))
+    month = F.lit(f"{as_of:%Y-%m}")
+    paying = _with_changes(unique_customers(c, "signup_date", "churn_date", "plan", "mrr"), plan_changes).where((start <= last) & (month_text(last) == month))
+    return paying.groupBy(_plan_in(month).alias("plan")).agg(F.count(F.lit(1)).alias("customers"), F.avg("mrr").alias("mean_mrr"))
+
+
+def mrr_state_forecast(c: DataFrame, plans: DataFrame, plan_changes: DataFrame, as_of: dt.date = SNAPSHOT_DATE, months: int = 12) -> DataFrame:
+    """Expected customers and MRR per plan in each of the ``months`` after ``as_of``.
+
+    The shares of customers who stayed on a plan, moved and left from one month to the
+    next are taken to hold on; new signups are not forecast. A plan that never had
+    customers keeps what it has. MRR is the expected number of customers times the
+    mean MRR of those on the plan now, null if there are none.
+
+    What is collected has one row for each two plans.
+    """
+    moves: dict[str, dict[str | None, int]] = {}
+    for r in plan_transitions(c, plan_changes, as_of).collect():
+        moves.setdefault(r.from_plan, {})[r.to_plan] = r.customers
+    now = {r.plan: r for r in paying_now(c, plan_changes, as_of).collect()}
+    catalogue = [r.plan for r in plans.select("plan").collect()]
+    expected = {plan: float(r.customers) for plan, r in now.items()}
+    rows = []
+    for ahead in range(1, months + 1):
+        following: dict[str, float] = {}
+        for plan, customers in expected.items():
+            to = moves.get(plan, {plan: 1})
+            for target, n in to.items():
+                if target is not None:
+                    following[target] = following.get(target, 0.0) + customers * n / sum(to.values())
+        expected = following
+        number = as_of.year * 12 + as_of.month - 1 + ahead
+        for plan in catalogue:
+            customers = expected.get(plan, 0.0)
+            rows.append((f"{number // 12}-{number % 12 + 1:02d}", plan, customers, customers * now[plan].mean_mrr if plan in now else None))
+    return c.sparkSession.createDataFrame(rows, "month string, plan string, expected_customers double, expected_mrr double")
+
+
+def plan_paths(plan_changes: DataFrame, one_in: int = 1000) -> DataFrame:
+    """Sequences of plans that at least one in ``one_in`` customers went through, with
+    the number of such customers and their share of all who have a path.
+
+    A path has a customer's plans in month order; withdrawn requests (null) and repeats
+    of the plan before are left out. A sequence occurs in a path if its plans stand
+    there in this order, with or without others between them.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("month", "plan")))
+    steps = plan_changes.where(F.col("plan").isNotNull()).groupBy("customer_id").agg(in_order.alias("steps")).select(F.col("steps.plan").alias("plans"))
+    moved = F.filter("plans", lambda plan, i: (i == 0) | (plan != F.col("plans")[F.greatest(i - 1, F.lit(0))]))
+    paths = steps.select(F.transform(moved, lambda plan: F.array(plan)).alias("sequence")).persist()
+    total = paths.count()
+    # The exact limit is applied below; no path is longer than the calendar.
+    search = PrefixSpan(minSupport=0.999 / one_in, maxPatternLength=1000)
+    found = search.findFrequentSequentialPatterns(paths).where(F.col("freq") * one_in >= total)
+    paths.unpersist()
+    return found.select(F.array_join(F.flatten("sequence"), " > ").alias("sequence"), F.col("freq").alias("customers"), (F.col("freq") / F.lit(total)).alias("share"))

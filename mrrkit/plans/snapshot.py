@@ -76,6 +76,15 @@ def plan_migration_matrix(spark: SparkSession, data_dir: str, as_of: dt.date = c
     return plan_moves.plan_migration_matrix(t.customers, t.plan_changes, as_of)
 
 
+def mrr_state_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = customers.SNAPSHOT_DATE) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return plan_moves.mrr_state_forecast(t.customers, t.plans, t.plan_changes, as_of)
+
+
+def plan_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_moves.plan_paths(Inputs(spark, data_dir).plan_changes)
+
+
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_matrix(Inputs(spark, data_dir).customers)
 
