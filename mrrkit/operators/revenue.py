@@ -405,19 +405,30 @@ def monthly_kpis(e: DataFrame) -> DataFrame:
     """One row per ledger month: total MRR and customers, billable MRR (0 when
     none) and NRR (null when the month has no next-month pairs).
 
-    Month totals and billable MRR come from one aggregation; NRR is a
-    month-level result joined on at the end (one row per calendar month)."""
-    monthly = e.distinct().groupBy("month").agg(
-        F.sum("mrr").cast("long").alias("total_mrr"),
-        F.count_distinct("customer_id").alias("active_customers"),
-        _sum_if(is_billable()).alias("billable_mrr"),
+    The distinct rows are added up once per customer and month, with the month after
+    beside it; everything else comes from these sums."""
+    billable = is_billable()
+    stacked = _stack_with_next_month(
+        e.distinct().select("customer_id", "month", "mrr", billable.alias("_billable")),
+        current={
+            "_n": F.lit(1),
+            "_mrr": F.col("mrr"),
+            "_a": F.col("_billable").cast("long"),
+            "_a_mrr": F.when(F.col("_billable"), F.col("mrr")).otherwise(0),
+        },
+        following={"_b": F.lit(1), "_b_mrr": F.col("mrr")},
     )
-    nrr = net_revenue_retention(e).select("month", "nrr_pct")
-    return (
-        monthly.join(nrr, on="month", how="left")
-        .select("month", "total_mrr", "active_customers", "billable_mrr", "nrr_pct")
-        .orderBy("month")
+    sums = stacked.groupBy("customer_id", "month").agg(*[F.sum(c).cast("long").alias(c) for c in ("_n", "_mrr", "_a", "_a_mrr", "_b", "_b_mrr")])
+    paired = (F.col("_a") > 0) & (F.col("_b") > 0)
+    monthly = sums.groupBy("month").agg(
+        F.sum("_mrr").cast("long").alias("total_mrr"),
+        F.count_if(F.col("_n") > 0).alias("active_customers"),
+        F.sum("_a_mrr").cast("long").alias("billable_mrr"),
+        F.sum(F.when(paired, F.col("_a_mrr") * F.col("_b"))).alias("_starting"),
+        F.sum(F.when(paired, F.col("_a") * F.col("_b_mrr"))).alias("_ending"),
     )
+    nrr = round_ratio(F.col("_ending") * 100, F.col("_starting"), 1).alias("nrr_pct")
+    return monthly.where("active_customers > 0").select("month", "total_mrr", "active_customers", "billable_mrr", nrr).orderBy("month")
 
 
 def _ledger_months(e: DataFrame) -> tuple[Column, Column]:

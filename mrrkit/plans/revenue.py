@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import revenue, spells
+from mrrkit.operators import level_shifts, revenue, spells
 from mrrkit.plans.inputs import Inputs
 from mrrkit.storage import new_version, source_tag, table_path
 
@@ -101,6 +101,10 @@ def mrr_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.mrr_restatements(_ledger(spark, data_dir))
 
 
+def mrr_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_shifts.mrr_level_shifts(_ledger(spark, data_dir))
+
+
 def subscription_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every customer's runs of paid months, and beside them the share of ended
     runs that were followed by another; return the runs."""

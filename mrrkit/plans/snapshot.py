@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import cohorts, customers, plan_moves, segments, summary
+from mrrkit.operators import cohorts, customers, plan_moves, segments, summary, tenure
 from mrrkit.plans.inputs import Inputs
 
 
@@ -81,6 +81,10 @@ def mrr_state_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = cust
     return plan_moves.mrr_state_forecast(t.customers, t.plans, t.plan_changes, as_of)
 
 
+def tenure_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tenure.tenure_regression(Inputs(spark, data_dir).customers)
+
+
 def plan_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_moves.plan_paths(Inputs(spark, data_dir).plan_changes)
 
