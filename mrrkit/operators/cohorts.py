@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.months import month_start, month_text
-from mrrkit.functions.rounding import round_ratio
+from mrrkit.functions.rounding import ratio, round_ratio
 from mrrkit.operators.customers import unique_customers
 from mrrkit.operators.revenue import billable_events
 
@@ -172,3 +172,22 @@ def churn_hazard_by_tenure(c: DataFrame) -> DataFrame:
     hazard = counts.withColumn("at_risk", at_risk).withColumn("hazard", F.col("churned_customers") / F.col("at_risk"))
     survival = F.product(1 - F.col("hazard")).over(by_tenure.rowsBetween(Window.unboundedPreceding, 0))
     return hazard.select("plan", "tenure_months", "at_risk", "churned_customers", "hazard", survival.alias("survival"))
+
+
+def cohort_churn_vs_expected(c: DataFrame) -> DataFrame:
+    """Customers lost by each signup cohort against those that its plans and time under
+    observation let expect. A ratio below 1 means that it lost fewer.
+
+    Each customer adds the hazards of their plan up to their own tenure (see
+    :func:`churn_hazard_by_tenure`); over all cohorts these add up to those who left."""
+    so_far = Window.partitionBy("plan").orderBy("tenure_months").rowsBetween(Window.unboundedPreceding, 0)
+    expected = churn_hazard_by_tenure(c).select("plan", "tenure_months", F.sum("hazard").over(so_far).alias("expected"))
+    people = unique_customers(c, "signup_date", "plan", "tenure_months", "churned").where("tenure_months >= 0")
+    # Added up by plan and tenure first: the join sees one row for each and cohort.
+    groups = people.groupBy(month_text("signup_date").alias("cohort"), "plan", "tenure_months").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("churned") == 1).alias("churned")
+    )
+    sums = groups.join(expected, on=["plan", "tenure_months"]).groupBy("cohort").agg(
+        F.sum("n").alias("customers"), F.sum("churned").alias("churned_customers"), F.sum(F.col("n") * F.col("expected")).alias("expected_churned")
+    )
+    return sums.select("*", ratio(F.col("churned_customers"), F.col("expected_churned")).alias("churn_ratio"))

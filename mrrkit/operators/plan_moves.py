@@ -14,9 +14,10 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrkit.functions.months import month_text, shift_month
+from mrrkit.functions.months import month_start, month_text, shift_month
 from mrrkit.operators.customers import SNAPSHOT_DATE, unique_customers
 from mrrkit.operators.ledger import month_mrr, movement_type, run_bounds, seat_offsets_by_customer
+from mrrkit.operators.revenue import FIRST_MONTH
 
 
 def _with_changes(c: DataFrame, plan_changes: DataFrame) -> DataFrame:
@@ -164,3 +165,33 @@ def plan_paths(plan_changes: DataFrame, one_in: int = 1000) -> DataFrame:
     found = search.findFrequentSequentialPatterns(paths).where(F.col("freq") * one_in >= total)
     paths.unpersist()
     return found.select(F.array_join(F.flatten("sequence"), " > ").alias("sequence"), F.col("freq").alias("customers"), (F.col("freq") / F.lit(total)).alias("share"))
+
+
+def upgrade_retention(
+    c: DataFrame, plans: DataFrame, plan_changes: DataFrame, as_of: dt.date = SNAPSHOT_DATE, first_month: str = FIRST_MONTH, later: int = 6
+) -> DataFrame:
+    """Whether customers who change plan stay longer than those who keep it.
+
+    Every paid month that follows a paid month counts once, by the plan before and by
+    whether the new plan's price is higher (``upgrade``), lower (``downgrade``) or the same
+    (``stay``). ``lost`` are those who don't pay ``later`` months on. So customers who
+    move are compared with others who were still there then. Months too late to tell are
+    left out, and so are plans without a price.
+    """
+    start, end = run_bounds(as_of)
+    last = F.when(F.col("churn_date").isNull(), end).otherwise(F.add_months(end, -1))
+    begin = F.greatest(F.add_months(start, 1), F.add_months(month_start(F.lit(first_month)), 1))
+    until = F.least(last, F.add_months(F.trunc(F.lit(as_of), "MM"), -later))
+    runs = _with_changes(unique_customers(c, "signup_date", "churn_date", "plan"), plan_changes).where(begin <= until)
+    months = runs.select("plan", "_changes", last.alias("_last"), F.explode(F.sequence(begin, until, F.expr("interval 1 month"))).alias("_month_dt"))
+    month = month_text("_month_dt")
+    pairs = months.select(
+        _plan_in(shift_month(month, -1)).alias("from_plan"), _plan_in(month).alias("to_plan"), (F.add_months("_month_dt", later) > F.col("_last")).alias("lost")
+    )
+    counts = pairs.groupBy("from_plan", "to_plan").agg(F.count(F.lit(1)).alias("n"), F.count_if("lost").alias("lost"))
+    for side in ("from", "to"):
+        counts = counts.join(plans.select(F.col("plan").alias(f"{side}_plan"), F.col("price").alias(f"{side}_price")), on=f"{side}_plan")
+    change = F.col("to_price") - F.col("from_price")
+    move = F.when(change > 0, "upgrade").when(change < 0, "downgrade").otherwise("stay")
+    sums = counts.groupBy("from_plan", move.alias("move")).agg(F.sum("n").alias("customer_months"), F.sum("lost").alias("lost"))
+    return sums.select("*", (F.col("lost") / F.col("customer_months")).alias("lost_share"))

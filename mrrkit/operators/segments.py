@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mrrkit.functions.months import month_start, month_text
 from mrrkit.functions.rounding import round_ratio
 from mrrkit.functions.rules import SegmentThresholds, segment
-from mrrkit.operators.customers import unique_customers
+from mrrkit.operators.customers import TENURE_PERIOD_DAYS, unique_customers
+from mrrkit.operators.revenue import FIRST_MONTH, LAST_MONTH
 
 
 def customer_segments(c: DataFrame, thresholds: SegmentThresholds = SegmentThresholds()) -> DataFrame:
@@ -50,3 +52,43 @@ def segment_by_plan(c: DataFrame, thresholds: SegmentThresholds = SegmentThresho
         F.sum("mrr").cast("long").alias("mrr"),
         F.sum(F.when(F.col("churned") == 0, F.col("mrr")).otherwise(F.lit(0))).cast("long").alias("active_mrr"),
     )
+
+
+def monthly_segments(
+    c: DataFrame, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH, thresholds: SegmentThresholds = SegmentThresholds()
+) -> DataFrame:
+    """The snapshot as of every month's end: one row per customer and ``month`` from
+    signup on, with ``churned``, ``tenure_months`` and ``segment`` as they were then, and
+    ``from_segment``, that of the month before (null if there was none).
+
+    Plan, MRR and NPS have no history and are those of ``c``. A customer's months are
+    generated and judged where the customer is read, so nothing is shuffled for them.
+    """
+    people = unique_customers(c, "signup_date", "churn_date", "mrr", "nps_score")
+    first = F.greatest(F.trunc("signup_date", "MM"), month_start(F.lit(first_month)))
+    last = month_start(F.lit(last_month))
+    months = people.where(first <= last).select("*", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("start"))
+
+    def at(day: Column) -> tuple[Column, Column, Column]:
+        churned = F.coalesce((F.col("churn_date") <= day).cast("int"), F.lit(0))
+        days = F.datediff(F.when(churned == 1, F.col("churn_date")).otherwise(day), F.col("signup_date"))
+        tenure = F.floor(days / F.lit(TENURE_PERIOD_DAYS)).cast("int")
+        return churned, tenure, segment(churned, tenure, t=thresholds)
+
+    churned, tenure, now = at(F.last_day("start"))
+    day_before = F.date_add("start", -1)
+    known = (F.col("signup_date") <= day_before) & (F.col("start") > month_start(F.lit(first_month)))
+    return months.select(
+        "customer_id",
+        month_text("start").alias("month"),
+        churned.alias("churned"),
+        tenure.alias("tenure_months"),
+        now.alias("segment"),
+        F.when(known, at(day_before)[2]).alias("from_segment"),
+    )
+
+
+def segment_migration(monthly: DataFrame) -> DataFrame:
+    """Customers per month, segment of the month before and segment, given
+    :func:`monthly_segments`. Those who stay and those who are new count too."""
+    return monthly.groupBy("month", "from_segment", F.col("segment").alias("to_segment")).agg(F.count(F.lit(1)).alias("customers"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.operators import cohorts, customers, plan_moves, segments, summary, tenure
 from mrrkit.plans.inputs import Inputs
+from mrrkit.storage import new_version, source_tag, table_path
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,22 @@ def mrr_state_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = cust
     return plan_moves.mrr_state_forecast(t.customers, t.plans, t.plan_changes, as_of)
 
 
+def upgrade_retention(spark: SparkSession, data_dir: str, as_of: dt.date = customers.SNAPSHOT_DATE) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return plan_moves.upgrade_retention(t.customers, t.plans, t.plan_changes, as_of)
+
+
+def cohort_churn_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_churn_vs_expected(Inputs(spark, data_dir).customers)
+
+
+def segment_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the snapshots of all months, then count the moves between segments."""
+    path = new_version(table_path(spark, f"monthly_segments_{source_tag(data_dir)}", output_dir))
+    segments.monthly_segments(Inputs(spark, data_dir).customers).write.parquet(path)
+    return segments.segment_migration(spark.read.parquet(path))
+
+
 def tenure_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenure.tenure_regression(Inputs(spark, data_dir).customers)
 
