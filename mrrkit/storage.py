@@ -86,6 +86,13 @@ def data_origin(spark: SparkSession, path: str) -> str:
     return source_tag(path, *map(str, _data_files(spark, path)[:1]))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` in text order; none if there is no such folder."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()) if fs.exists(root) else []
+
+
 def new_version(root: str) -> str:
     """A folder below ``root`` that nothing else writes to."""
     return _join(root, uuid.uuid4().hex)
