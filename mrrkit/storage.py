@@ -86,6 +86,11 @@ def data_origin(spark: SparkSession, path: str) -> str:
     return source_tag(path, *map(str, _data_files(spark, path)[:1]))
 
 
+def data_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files of a table."""
+    return sum(size for _, _, size in _data_files(spark, path))
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path`` in text order; none if there is no such folder."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
