@@ -236,17 +236,20 @@ def _pair_totals(e: DataFrame, by_plan: bool = False) -> DataFrame:
             *[F.sum(c).cast("long").alias(c) for c in ("_a", "_a_mrr", "_b", "_b_mrr")]
         )
     # Per plan: the starting side keeps its plan, the next month is summed over
-    # all plans; both sides come from one aggregate of the distinct rows.
-    per_plan = rows.groupBy("customer_id", "month", "plan").agg(
+    # all plans. Both come from one aggregate of the distinct rows; after it, a
+    # customer has at most one row per month and plan, few enough for a window.
+    per_plan = rows.where(F.col("customer_id").isNotNull() & F.col("month").isNotNull()).groupBy("customer_id", "month", "plan").agg(
         F.count_if(billable).alias("_a"),
         F.sum(F.when(billable, F.col("mrr")).otherwise(0)).cast("long").alias("_a_mrr"),
         F.count(F.lit(1)).alias("_n"),
         F.sum("mrr").cast("long").alias("_n_mrr"),
     )
-    following = per_plan.groupBy("customer_id", shift_month("month", -1).alias("month")).agg(
-        F.sum("_n").cast("long").alias("_b"), F.sum("_n_mrr").cast("long").alias("_b_mrr")
+    number = F.year(month_start("month")) * 12 + F.month(month_start("month"))
+    following = Window.partitionBy("customer_id").orderBy("_number").rangeBetween(1, 1)
+    paired = per_plan.withColumn("_number", number).select(
+        "*", F.sum("_n").over(following).alias("_b"), F.sum("_n_mrr").over(following).alias("_b_mrr")
     )
-    return per_plan.where(F.col("_a") > 0).join(following, on=["customer_id", "month"], how="inner")
+    return paired.where((F.col("_a") > 0) & F.col("_b").isNotNull()).drop("_number")
 
 
 def next_month_pairs(e: DataFrame) -> DataFrame:

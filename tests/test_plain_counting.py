@@ -92,3 +92,8 @@ def test_ledger_from_month_to_month(spark, data):
         if joined:
             pairs.append((customer, month, sum(a for a, _ in joined), sum(b for _, b in joined)))
     check(revenue.next_month_pairs(spark, folder), pairs, ["customer_id", "month", "starting_mrr", "ending_mrr"])
+
+
+def test_retention_by_plan_reads_the_ledger_once(spark, data):
+    plan = revenue.net_revenue_retention_by_plan(spark, data[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
