@@ -112,3 +112,10 @@ def test_registered_jobs_with_a_small_fit(spark, data_dir):
     customers = Inputs(spark, data_dir).customers.select("customer_id").distinct().count()
     assert scored.count() + described.train_rows == customers and described.trees == 2
     assert jobs.top_features(spark, data_dir, tiny).count() == jobs.feature_importances(spark, data_dir, tiny).count()
+
+
+def test_training_rows_are_spread_over_the_cores(spark):
+    stored = spark.range(60_000).coalesce(1)
+    parts = [r["count"] for r in model.spread_rows(stored).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(parts) == 3 and max(parts) - min(parts) <= 3
+    assert model.spread_rows(spark.range(100)).rdd.getNumPartitions() == 1
