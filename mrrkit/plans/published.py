@@ -16,8 +16,9 @@ from mrrkit.storage import data_bytes, new_version, source_tag, table_path
 
 LEDGER_KEY = ("customer_id", "month")
 
-# Stored bytes for which a bucket is made, and the fewest buckets.
-BUCKET_BYTES = 128 << 20
+# Stored bytes for which a bucket is made, and the fewest buckets. One task reads a
+# bucket and holds its distinct rows, which take some twenty times their stored size.
+BUCKET_BYTES = 8 << 20
 MIN_BUCKETS = 8
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from mrrkit.operators import revenue
+from mrrkit.plans import published
 from mrrkit.plans.inputs import Inputs
 from mrrkit.plans.published import publish_ledger
 
@@ -28,3 +29,10 @@ def test_publishing_again_replaces_the_rows(spark, scratch):
         raw = Inputs(spark, table_dir(folder)).mrr_events
         found, expected = revenue.net_revenue_retention(ledger), revenue.net_revenue_retention(raw)
         assert_same_rows(found.collect(), expected.collect(), expected.columns)
+
+
+def test_buckets_stay_small_as_the_ledger_grows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(published, "data_bytes", lambda spark, path: 160 << 20)
+    publish_ledger(spark, table_dir("odd"), "ledger_in_buckets", str(scratch))
+    facts = {r.col_name: r.data_type for r in spark.sql("DESCRIBE EXTENDED ledger_in_buckets").collect()}
+    assert int(facts["Num Buckets"]) == 20
