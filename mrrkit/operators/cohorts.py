@@ -126,24 +126,12 @@ def cohort_revenue_retention(c: DataFrame, e: DataFrame, horizon: int = HORIZON_
     (half up to 1 place; null when the cohort billed nothing in month 0).
 
     The revenue counterpart of :func:`cohort_survival`: expansion can lift it
-    above 100. Ledger rows are reduced to one per customer-month before the
-    join with the snapshot; the window sees at most ``horizon + 1`` rows per
-    cohort.
+    above 100. Ages come from the sums of :func:`cohort_mrr`, one row per cohort and
+    ledger month. They are filtered after the window, as Spark would otherwise work
+    them out for every customer and month, below the join.
     """
-    levels = billable_events(e).groupBy("customer_id", "month").agg(F.sum("mrr").cast("long").alias("_mrr"))
-    cohorts = unique_customers(c, "signup_date").select(
-        "customer_id", F.trunc("signup_date", "MM").alias("_cohort_dt")
-    )
-    joined = levels.join(cohorts, on="customer_id", how="inner").select(
-        month_text("_cohort_dt").alias("cohort_month"),
-        F.months_between(month_start("month"), F.col("_cohort_dt")).cast("int").alias("age"),
-        "_mrr",
-    )
-    per_age = (
-        joined.where((F.col("age") >= 0) & (F.col("age") <= horizon))
-        .groupBy("cohort_month", "age")
-        .agg(F.sum("_mrr").cast("long").alias("mrr"), F.count(F.lit(1)).alias("customers"))
-    )
+    age = F.months_between(month_start("month"), month_start("cohort_month")).cast("int").alias("age")
+    per_age = cohort_mrr(c, e).select("cohort_month", age, "mrr", "customers")
     month0 = F.sum(F.when(F.col("age") == 0, F.col("mrr"))).over(Window.partitionBy("cohort_month"))
     return per_age.select(
         "cohort_month",
@@ -151,7 +139,7 @@ def cohort_revenue_retention(c: DataFrame, e: DataFrame, horizon: int = HORIZON_
         "mrr",
         "customers",
         round_ratio(F.col("mrr") * 100, month0, 1).alias("retention_pct"),
-    ).orderBy("cohort_month", "age")
+    ).where((F.col("age") >= 0) & (F.col("age") <= horizon)).orderBy("cohort_month", "age")
 
 
 def churn_hazard_by_tenure(c: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ import pytest
 from mrrkit.schemas import BUILT_LEDGER
 from mrrkit.schemas import MRR_EVENTS
 from mrrkit.operators import cohorts, customers, evaluation, ledger, revenue, segments, summary
+from mrrkit.plans.inputs import Inputs
 from tests import worked_data as W
+from tests.conftest import table_dir
 
 
 @pytest.fixture(scope="module")
@@ -195,3 +197,10 @@ def test_signup_after_snapshot_has_no_ledger_rows(spark, snapshot):
     assert ledger.month_spine(late).count() == 0
     lifecycle = customers.customer_lifecycle(late).collect()[0]
     assert lifecycle.tenure_months == -1 and lifecycle.churned == 0
+
+
+def test_cohort_ages_are_worked_out_after_the_sums(spark, capsys):
+    t = Inputs(spark, table_dir("sf0.001"))
+    cohorts.cohort_revenue_retention(t.customers, t.mrr_events).explain(extended=True)
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    assert "months_between" in plan and plan.rindex("months_between") < plan.index("Join")
