@@ -19,10 +19,11 @@ def export_changes(changes: DataFrame, export: DataFrame, month: str, month_befo
 
     Repeated rows of an export count once. If they contradict each other, that with the
     last plan in text order holds. Rows without a customer are left out."""
-    known = changes.groupBy("customer_id").agg(F.max_by(F.struct("listed", "plan", "churned"), "month").alias("was"))
-    rows = export.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-    found = rows.agg(F.max(F.struct(F.lit(True).alias("listed"), "plan", F.col("churned").cast("int").alias("churned"))).alias("now"))
-    both = known.join(found, on="customer_id", how="full")
+    # Both tables are added up at once, so that each customer's rows are sorted and moved once.
+    now = F.struct(F.lit(True).alias("listed"), "plan", F.col("churned").cast("int").alias("churned"))
+    rows = export.where(F.col("customer_id").isNotNull()).select("customer_id", now.alias("now"))
+    known = changes.select("customer_id", F.struct("month", F.struct("listed", "plan", "churned").alias("state")).alias("last"))
+    both = known.unionByName(rows, allowMissingColumns=True).groupBy("customer_id").agg(F.max("last")["state"].alias("was"), F.max("now").alias("now"))
     gone = F.struct(F.lit(False).alias("listed"), F.lit(None).cast("string").alias("plan"), F.lit(None).cast("int").alias("churned"))
     return (
         both.withColumn("now", F.coalesce("now", gone))

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from mrrkit.operators.history import customers_in
+from mrrkit.operators.history import CHANGES, customers_in, export_changes
 from mrrkit.plans.history import customer_history, merge_export
 
 EXPORT = "customer_id string, plan string, churned int"
@@ -63,3 +63,10 @@ def test_history_gives_back_every_export(spark, scratch):
 
 def test_no_exports_give_an_empty_history(spark, scratch):
     assert customer_history(spark, str(scratch / "history-none")).count() == 0
+
+
+def test_merging_sorts_and_moves_each_row_once(spark, capsys):
+    found = export_changes(spark.createDataFrame([], CHANGES), spark.createDataFrame([("a", "Growth", 0)], EXPORT), "2024-01", None)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
