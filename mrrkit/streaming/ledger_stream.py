@@ -70,7 +70,7 @@ class LedgerTable:
         """Store the rows of ``batch`` that no earlier batch had; returns the
         batch's months."""
         spark = batch.sparkSession
-        batch = batch.persist()
+        # Reading a load twice costs less than keeping a copy of it.
         months = [r.month for r in batch.select("month").distinct().collect()]
         new, old = batch.distinct(), self.earlier(spark, batch_id, months)
         if old is not None:
@@ -79,7 +79,6 @@ class LedgerTable:
         new.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(
             f"{self.path}/batch_id={batch_id}"
         )
-        batch.unpersist()
         return months
 
 

@@ -96,3 +96,12 @@ def test_silence_is_reported_when_its_deadline_has_passed(spark, scratch):
     final = silent_customers.run_silence_reports(spark, str(landing), state)
     assert_same_rows(final.collect(), spells.silent_customers(events).select(*final.columns).collect(), final.columns)
     assert final.where("arrived_at is not null").count() and final.where("arrived_at is null").count()
+
+
+def test_a_load_is_not_kept_in_memory(spark, scratch, monkeypatch):
+    batch = Inputs(spark, table_dir("sf0.001")).mrr_events
+    kept = []
+    monkeypatch.setattr(type(batch), "persist", lambda df, *_: kept.append(df) or df)
+    table = ledger_stream.LedgerTable(str(scratch / "unkept"))
+    assert table.add(batch, 0) and not kept
+    assert table.rows(spark, 0).count() == batch.distinct().count()
