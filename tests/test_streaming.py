@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mrrkit.operators import revenue, spells
 from mrrkit.plans.inputs import Inputs
+from mrrkit.schemas import MRR_EVENTS
 from mrrkit.streaming import ledger_stream, silent_customers
 
 from tests.conftest import assert_same_rows, table_dir
@@ -99,9 +100,10 @@ def test_silence_is_reported_when_its_deadline_has_passed(spark, scratch):
 
 
 def test_a_load_is_not_kept_in_memory(spark, scratch, monkeypatch):
-    batch = Inputs(spark, table_dir("sf0.001")).mrr_events
+    row = ("CUST0001", "2024-02", "Business", "Referral", 399, "new", dt.datetime(2024, 3, 1))
+    batch = spark.createDataFrame([row, row], MRR_EVENTS)
     kept = []
     monkeypatch.setattr(type(batch), "persist", lambda df, *_: kept.append(df) or df)
     table = ledger_stream.LedgerTable(str(scratch / "unkept"))
     assert table.add(batch, 0) and not kept
-    assert table.rows(spark, 0).count() == batch.distinct().count()
+    assert table.rows(spark, 0).count() == 1

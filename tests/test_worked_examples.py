@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from mrrkit.schemas import BUILT_LEDGER
 from mrrkit.schemas import MRR_EVENTS
 from mrrkit.operators import cohorts, customers, evaluation, ledger, revenue, segments, summary
-from mrrkit.plans.inputs import Inputs
 from tests import worked_data as W
-from tests.conftest import table_dir
 
 
 @pytest.fixture(scope="module")
@@ -200,7 +200,7 @@ def test_signup_after_snapshot_has_no_ledger_rows(spark, snapshot):
 
 
 def test_cohort_ages_are_worked_out_after_the_sums(spark, capsys):
-    t = Inputs(spark, table_dir("sf0.001"))
-    cohorts.cohort_revenue_retention(t.customers, t.mrr_events).explain(extended=True)
+    events = spark.createDataFrame([("CUST0001", "2024-02", "Business", "Referral", 399, "new", dt.datetime(2024, 3, 1))], MRR_EVENTS)
+    cohorts.cohort_revenue_retention(W.customers(spark), events).explain(extended=True)
     plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
     assert "months_between" in plan and plan.rindex("months_between") < plan.index("Join")
