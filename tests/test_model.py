@@ -8,7 +8,10 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from mrrkit.operators import evaluation, model
@@ -119,3 +122,34 @@ def test_training_rows_are_spread_over_the_cores(spark):
     parts = [r["count"] for r in model.spread_rows(stored).groupBy(F.spark_partition_id()).count().collect()]
     assert len(parts) == 3 and max(parts) - min(parts) <= 3
     assert model.spread_rows(spark.range(100)).rdd.getNumPartitions() == 1
+
+
+def made_up_examples(spark, rows: int):
+    """Two features with 6 and 9 values; the label follows them except in every seventh row."""
+    a, b = F.pmod(F.col("id") * 5, F.lit(6)), F.pmod(F.col("id") * F.col("id"), F.lit(17))
+    label = F.when(F.col("id") % 7 == 0, 1).otherwise((a + b > 9).cast("int")).cast("double")
+    raw = spark.range(rows).select(a.cast("double").alias("a"), b.cast("double").alias("b"), label.alias("label"))
+    return VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(raw)
+
+
+def test_equal_examples_are_trained_on_once(spark):
+    few, many = (made_up_examples(spark, n) for n in (714 * 2, 714 * 6))
+    grouped = [model.grouped_examples(t, 32).collect() for t in (few, many)]
+    assert len(grouped[0]) == len(grouped[1]) == few.select("a", "b", "label").distinct().count()
+    assert sum(r.weight for r in grouped[1]) == 714 * 6
+
+
+def test_grouped_fit_equals_a_fit_to_every_row(spark):
+    train = made_up_examples(spark, 3000)
+    plain = GBTClassifier(maxIter=5, maxDepth=4, stepSize=0.05, seed=model.SEED).fit(train)
+    grouped = model.fit_churn_model(train, model.GbtParams(trees=5))
+    points = train.select("features").distinct()
+    chances = [{r.features: r.churn_probability for r in model.score_churn(m, points).collect()} for m in (plain, grouped)]
+    assert len(set(chances[0].values())) > 5 and chances[1] == pytest.approx(chances[0])
+
+
+def test_bin_values():
+    assert model.bin_values([0.0, 0.0, 2.0, 5.0], 3).tolist() == [0.0, 2.0, 5.0]
+    # Nine tenths are 0; the rest still share all other bins.
+    skewed = model.bin_values([0.0] * 900 + list(range(1, 101)), 11)
+    assert len(skewed) >= 10 and skewed[0] == 0 and np.diff(skewed).max() <= 15
