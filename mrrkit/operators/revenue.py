@@ -84,6 +84,15 @@ def approx_active_customers(e: DataFrame, relative_sd: float = 0.01) -> DataFram
     )
 
 
+def movement_totals(e: DataFrame) -> DataFrame:
+    """The ledger with one row per month and event type, holding their MRR.
+
+    :func:`mrr_trend`, :func:`peak_mrr_month` and :func:`mrr_composition` only add up
+    MRR by these columns, so they return the same from it as from the whole ledger,
+    whose copies are then looked for once and not by each of them."""
+    return e.distinct().groupBy("month", "event_type").agg(F.sum("mrr").cast("long").alias("mrr"))
+
+
 def mrr_trend(e: DataFrame) -> DataFrame:
     """Billable MRR per month, with the month as a date and MRR in millions."""
     monthly = billable_events(e).groupBy("month").agg(F.sum("mrr").cast("long").alias("mrr"))

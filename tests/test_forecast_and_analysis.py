@@ -102,6 +102,17 @@ def test_whole_analysis_equals_its_queries(spark, data_dir, scratch, monkeypatch
     assert table("segment_mrr").inputFiles() != before
 
 
+def test_analysis_looks_for_copies_of_ledger_rows_once(spark):
+    rows = [("a", "2024-01", "Growth", 100, "2024-01-31"), ("b", "2024-01", "Growth", 40, "2024-01-31"), ("b", "2024-02", "Growth", 90, "2024-03-01")]
+    events = ledger(spark, rows + rows[:1])
+    events = events.union(events.withColumn("event_type", F.lit("churned"))).union(events.withColumn("event_type", F.lit(None)))
+    totals = revenue.movement_totals(events)
+    assert totals.count() == 6
+    for metric in (revenue.mrr_trend, revenue.peak_mrr_month, revenue.mrr_composition):
+        assert metric(totals).collect() == metric(events).collect()
+    assert [r.mrr for r in revenue.mrr_trend(totals).collect()] == [140, 90]
+
+
 def test_restatements_by_hand(spark):
     rows = [("a", "2024-01", "Growth", 100, "2024-01-31"), ("b", "2024-01", "Growth", 40, "2024-03-31"), ("b", "2024-02", "Growth", 10, "2024-04-01"), ("c", "2024-04", "Growth", 10, "2024-04-20")]
     found = [tuple(r) for r in revenue.mrr_restatements(ledger(spark, rows + rows[1:2])).collect()]
