@@ -108,6 +108,23 @@ def test_jobs_follow_the_customer_table(spark, data_dir, scratch):
         assert jobs.model_risk_ranking(spark, str(folder), 1000, out, tiny).count() == active
 
 
+def test_features_are_worked_out_once_for_the_split(spark, data_dir, scratch, monkeypatch):
+    seen = []
+    split = model.stratified_split
+    monkeypatch.setattr(model, "stratified_split", lambda rows: seen.append((rows, rows.storageLevel.useDisk)) or split(rows))
+    stored = jobs.split_features(spark, data_dir, str(scratch / "features-once"))
+    (features, kept), = seen
+    assert kept and not features.storageLevel.useDisk
+    assert stored.count() == features.count()
+
+
+def test_codes_do_not_depend_on_copies(spark, data_dir):
+    customers = Inputs(spark, data_dir).customers
+    unique = unique_customers(customers, *model.CATEGORICAL_FEATURES)
+    coded = [model.with_category_codes(unique, fitted_on=c).orderBy("customer_id").collect() for c in (None, customers.union(customers))]
+    assert coded[0] == coded[1]
+
+
 def test_registered_jobs_with_a_small_fit(spark, data_dir):
     tiny = model.GbtParams(trees=2)
     described = jobs.fit_churn_model(spark, data_dir, tiny).collect()[0]
